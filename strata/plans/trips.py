@@ -151,3 +151,68 @@ def holiday_trip_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return (fact.groupBy("IsHoliday")
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum(F.col("fare_amount").cast("decimal(18,2)")).cast("decimal(18,2)").alias("fare")))
+
+
+def select_trip_files(spark: SparkSession, data_dir: str,
+                      keywords: Iterable[str] = ("2016", "2022", "2022-0")) -> DataFrame:
+    """Row counts of the raw files whose names contain any keyword, each file read once."""
+    prepare(spark)
+    words = list(keywords)
+    parts = [select_files(read_table(spark, data_dir, t), words).select(SOURCE_COLUMN) for t in TRIP_TABLES]
+    rows = reduce(lambda a, b: a.unionByName(b), parts)
+    return rows.groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def bronze_file_inventory(spark: SparkSession, data_dir: str, bronze_root: str | None = None) -> DataFrame:
+    """Rows and pickup range per source file, read back from the per-file bronze folders."""
+    bronze = raw_to_bronze(spark, data_dir, bronze_root)
+    p = F.col("tpep_pickup_datetime")
+    return (bronze.groupBy(SOURCE_COLUMN)
+            .agg(F.count(F.lit(1)).alias("rows"), F.min(p).alias("min_pickup"), F.max(p).alias("max_pickup"),
+                 F.countDistinct(F.to_date(p)).alias("pickup_days")))
+
+
+def trip_quality_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per source file: rows, rows failing each gold rule (NULL fails), and fully valid rows."""
+    from strata.operators.quality import trip_rules
+
+    rules = dict(trip_rules(as_of))
+    names = {"passengers": "bad_passengers", "distance": "bad_distance", "amounts": "bad_amounts",
+             "pickup_window": "bad_pickup", "pickup_order": "bad_order"}
+    all_pass = reduce(lambda a, b: a & b, rules.values())
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count(F.when(~rules[r], 1)).alias(out) for r, out in names.items()]
+    aggs.append(F.count(F.when(all_pass, 1)).alias("valid"))
+    return conformed_trips(spark, data_dir).groupBy(SOURCE_COLUMN).agg(*aggs)
+
+
+def quarantine_invalid_trips(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             target_dir: str | None = None) -> DataFrame:
+    """Split bronze rows into a clean table and a quarantine tagged with the first failed rule.
+
+    Writes ``clean`` (valid rows, bronze columns) and ``quarantine`` (rejected
+    rows plus ``reason``) under ``target_dir``; returns the quarantine read back.
+    """
+    from strata.operators.quality import first_failed_rule
+
+    folder = target_dir or run_folder(spark, "quarantine")
+    tagged = conformed_trips(spark, data_dir).withColumn("reason", first_failed_rule(as_of))
+    overwrite_parquet(tagged.filter(F.col("reason").isNull()).drop("reason"), f"{folder}/clean")
+    overwrite_parquet(tagged.filter(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose pickup month precedes the month in their file's name, with months late."""
+    rows = conformed_trips(spark, data_dir)
+    file_month = F.regexp_extract(F.col(SOURCE_COLUMN), r"(\d{4}-\d{2})", 1)
+    file_month = F.when(file_month != "", file_month)
+    pickup = F.col("tpep_pickup_datetime")
+    fm_index = F.substring(file_month, 1, 4).cast("int") * 12 + F.substring(file_month, 6, 2).cast("int")
+    pm_index = F.year(pickup) * 12 + F.month(pickup)
+    late = (fm_index - pm_index).cast("int")
+    return (rows.filter(pickup.isNotNull())
+            .select(F.col(SOURCE_COLUMN), file_month.alias("file_month"),
+                    F.date_format(pickup, "yyyy-MM").alias("pickup_month"), late.alias("months_late"),
+                    pickup, "PULocationID", "fare_amount")
+            .filter(F.col("months_late") >= 1))
