@@ -23,7 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "strata", **conf: st
     aggregations re-plan from runtime sizes, and the UI stays off.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
-    settings = {"spark.ui.enabled": "false", **DEFAULT_CONF, **conf}
+    settings = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **DEFAULT_CONF, **conf}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
