@@ -2,9 +2,9 @@
 
 Each round is a join of the edge list with the current vertex values followed
 by a grouped aggregation, so the edges stay partitioned across the cluster and
-no vertex's neighbourhood is gathered in one place. Lineage is cut every few
-rounds with ``checkpoint()`` into the session's checkpoint folder, so a lost
-executor recomputes at most those rounds.
+no vertex's neighbourhood is gathered in one place. Each round's result is
+materialised with ``checkpoint()`` into the session's checkpoint folder, which
+cuts lineage, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.session import shared_root
 
-# Rounds between lineage cuts.
-CHECKPOINT_EVERY = 5
+# Rounds between convergence checks.
+CHECK_EVERY = 10
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -81,12 +81,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                .select("vertex", "dangling", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
                         + F.lit(damping) * dangling_mass / F.lit(float(n))).alias("rank")))
-        if i % CHECKPOINT_EVERY == 0:
-            new = _cut(new)
+        # Each round is materialised, so the plan of the next one stays one round deep.
+        new = _cut(new)
+        ranks = new.drop("old")
+        if i % CHECK_EVERY == 0:
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            ranks = new.drop("old")
             if delta is not None and delta < tol:
                 break
-        else:
-            ranks = new.drop("old")
     return ranks.select("vertex", "rank")
