@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,4 +65,15 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
 
 def with_ingest_time(df: DataFrame, column: str = "current_timestamp", as_of=None) -> DataFrame:
     """Stamp rows with the processing time, or a fixed ``as_of`` for reproducible runs."""
-    return df.withColumn(column, F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp"))
+    return df.withColumn(column, F.current_timestamp() if as_of is None else ts_lit(as_of))
+
+
+def ts_lit(value: dt.datetime) -> Column:
+    """A timestamp literal; a naive ``datetime`` is read as UTC wall-clock time.
+
+    PySpark would otherwise interpret a naive value in the Python process's
+    local zone, so the same job could filter differently on another host.
+    """
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ts_lit
+
 # Inclusive upper limits a gold trip must respect.
 DEFAULT_LIMITS: Mapping[str, float] = {
     "passenger_count": 8,
@@ -43,7 +45,7 @@ def cap_rule(limits: Mapping[str, float]) -> Column:
 def window_rule(start: str, floor: dt.datetime, as_of: dt.datetime) -> Column:
     """``floor <= start < as_of`` (NULL fails)."""
     c = F.col(start)
-    return _passes((c >= F.lit(floor)) & (c < F.lit(as_of)))
+    return _passes((c >= ts_lit(floor)) & (c < ts_lit(as_of)))
 
 
 def order_rule(start: str, end: str) -> Column:
@@ -95,4 +97,4 @@ def filter_calendar(df: DataFrame, region: str, floor: dt.datetime, as_of: dt.da
                     region_col: str = "countryOrRegion", date_col: str = "date") -> DataFrame:
     """One region's calendar rows with ``floor <= date <= as_of`` (both inclusive)."""
     return df.filter((F.col(region_col) == F.lit(region))
-                     & F.col(date_col).between(F.lit(floor), F.lit(as_of)))
+                     & F.col(date_col).between(ts_lit(floor), ts_lit(as_of)))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.dates import WALL_CLOCK
+from strata.functions.dates import WALL_CLOCK, ts_lit
 from strata.functions.json import body_text, decode_json, encode_json, is_valid_json
 from strata.operators.dedup import first_per_key, latest_per_key
 from strata.operators.sinks import create_if_absent, merge_upsert
@@ -218,8 +218,8 @@ def flight_record_upsert(spark: SparkSession, data_dir: str, split: dt.datetime
     prepare(spark)
     decoded = decode_flights(read_table(spark, data_dir, "flight_messages"))
     cols = FLIGHT_COLUMNS + ["enqueued_time"]
-    first = current_flights(decoded.filter(F.col("enqueued_time") < F.lit(split))).select(*cols)
-    second = current_flights(decoded.filter(F.col("enqueued_time") >= F.lit(split))).select(*cols)
+    first = current_flights(decoded.filter(F.col("enqueued_time") < ts_lit(split))).select(*cols)
+    second = current_flights(decoded.filter(F.col("enqueued_time") >= ts_lit(split))).select(*cols)
     name = table or f"flights_current_{uuid.uuid4().hex[:10]}"
     root = run_folder(spark, name)
     create_if_absent(spark, first, name, f"{root}/v1")
@@ -249,7 +249,7 @@ def prepare_flight_events(spark: SparkSession, data_dir: str, tz: str = "+05:30"
         ((F.col("lastSeen").cast("double") - F.col("firstSeen").cast("double")) / 60.0).alias("durationOfFlightInMinutes"),
         "callsign",
         *FLIGHT_COLUMNS[9:],
-        F.date_format(F.from_utc_timestamp(F.lit(as_of).cast("timestamp"), tz), WALL_CLOCK).alias("current_time"),
+        F.date_format(F.from_utc_timestamp(ts_lit(as_of), tz), WALL_CLOCK).alias("current_time"),
     )
     events = encode_json(events, MESSAGE_FIELDS, "body")
     return events.select("icao24", "firstSeen", "firstSeen_time", "lastSeen", "lastseen_time",

@@ -42,7 +42,7 @@ def conformed_trips(spark: SparkSession, data_dir: str, keywords: Iterable[str]
     """Rows of the selected files of every layout, conformed, with ``file_name``.
 
     Selection is a keyword test on the file name (or, with ``files``, an exact
-    list of names), pushed into each scan; each layout is cast to the contract
+    list of names; with neither, every file), pushed into each scan; each layout is cast to the contract
     on its own, then the layouts are unioned by name. One output row per input
     row read.
     """
@@ -53,7 +53,7 @@ def conformed_trips(spark: SparkSession, data_dir: str, keywords: Iterable[str]
         raw = read_table(spark, data_dir, table)
         if files is not None:
             raw = raw.filter(F.col(SOURCE_COLUMN).isin(list(files)))
-        else:
+        elif words:
             raw = select_files(raw, words)
         parts.append(conform_schema(raw, TRIP_SCHEMA, keep=[SOURCE_COLUMN]))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import ts_lit
+
 
 def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, file_filter: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,7 +51,7 @@ def stream_messages(spark: SparkSession, fmt: str, options: dict[str, str], path
 
 def stream_from_time(stream: DataFrame, start: dt.datetime, column: str = "enqueued_time") -> DataFrame:
     """Skip messages enqueued before ``start`` (inclusive start)."""
-    return stream.filter(F.col(column) >= F.lit(start))
+    return stream.filter(F.col(column) >= ts_lit(start))
 
 
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,

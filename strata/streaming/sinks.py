@@ -26,7 +26,8 @@ class BatchWriter:
     """``foreachBatch`` callback writing each micro-batch idempotently by batch id.
 
     ``partition_by`` columns become folders inside the batch folder; rows are
-    repartitioned by them first so each key value is written by few tasks.
+    rebalanced on them first so each key value is written by few tasks, while
+    adaptive execution splits a key that holds a large share of the batch.
     ``side_outputs`` maps a sub-folder name to a function selecting extra rows
     from the batch (for example a quarantine), written the same way.
     ``after_write`` is called with the batch id once everything is written.
@@ -43,7 +44,7 @@ class BatchWriter:
 
     def write(self, df: DataFrame, path: str) -> None:
         if self.partition_by:
-            df = df.repartition(*[F.col(c) for c in self.partition_by])
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
