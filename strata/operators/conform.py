@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +54,24 @@ def tag_source_path(df: DataFrame, column: str = SOURCE_COLUMN) -> DataFrame:
     if column in df.columns:
         return df
     return df.withColumn(column, F.col("_metadata.file_path"))
+
+
+def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
+    """N-way union by column name that keeps duplicates.
+
+    Columns are matched by name, never by position, so inputs whose columns
+    come in another order line up correctly.
+    """
+    frames = list(dfs)
+    if not frames:
+        raise ValueError("union_all needs at least one DataFrame")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def with_path_basename(df: DataFrame, out: str = "fileName", path_col: str | None = None) -> DataFrame:
+    """Add the last segment of each row's input path (URL-encoded, as Spark reports paths)."""
+    path = F.col(path_col) if path_col else F.col("_metadata.file_path")
+    return df.withColumn(out, F.element_at(F.split(path, "/"), -1))

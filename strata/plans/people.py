@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.csvline import csv_field_count, parse_people_line
+from strata.functions.dates import with_ingest_time
+from strata.operators.conform import with_path_basename
 from strata.session import prepare
 from strata.sources.messages import stream_csv
 from strata.streaming.sinks import BatchWriter, drain, read_batches, start_append
@@ -37,9 +39,8 @@ def people_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     """
     prepare(spark)
     rows = stream_csv(spark, source_dir, PEOPLE_SCHEMA, header=True, max_files_per_trigger=max_files_per_trigger)
-    return rows.select(*PEOPLE_SCHEMA.fieldNames(),
-                       F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("fileName"),
-                       F.current_timestamp().alias("current_timestamp"))
+    rows = with_ingest_time(with_path_basename(rows, "fileName"), "current_timestamp")
+    return rows.select(*PEOPLE_COLUMNS)
 
 
 def start_csv_ingest(spark: SparkSession, source_dir: str, target: str, checkpoint: str,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import iso_date, short_date
-from strata.operators.conform import conform_schema
+from strata.operators.conform import conform_schema, union_all
 from strata.operators.joins import join_calendar, label_match
 from strata.operators.quality import DEFAULT_FLOOR, DEFAULT_LIMITS, filter_calendar, valid_trips
 from strata.operators.sinks import (
@@ -56,7 +56,7 @@ def conformed_trips(spark: SparkSession, data_dir: str, keywords: Iterable[str]
         elif words:
             raw = select_files(raw, words)
         parts.append(conform_schema(raw, TRIP_SCHEMA, keep=[SOURCE_COLUMN]))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_all(parts)
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str, bronze_root: str | None = None,

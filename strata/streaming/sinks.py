@@ -123,3 +123,12 @@ def read_batches(spark: SparkSession, target: str, schema: T.StructType,
             return spark.createDataFrame([], T.StructType(fields))
         raise
     return df.select(*[f.name for f in fields])
+
+
+def stream_rebalance(stream: DataFrame, n: int | None = None, cols: Sequence[str] = ()) -> DataFrame:
+    """Redistribute each micro-batch: by ``cols`` when given (one key per few tasks), else round-robin into ``n``."""
+    if cols:
+        return stream.repartition(n, *cols) if n else stream.repartition(*cols)
+    if not n:
+        raise ValueError("give a partition count or columns")
+    return stream.repartition(n)
