@@ -13,8 +13,13 @@ from pyspark.sql.utils import AnalysisException
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def write_new(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet into a folder that must not exist yet (nothing is replaced)."""
+    df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+
+
 def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet folder at ``path`` with ``df``."""
+    """Replace the Parquet folder at ``path`` with ``df`` (for staging folders the caller owns)."""
     df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 

@@ -1,23 +1,26 @@
 """Gold layer: dimensions, the trip fact, and publishing all gold tables as one unit.
 
-Spark has no multi-table transaction, so a refresh writes every table of a
-run under its own run folder and records the run in a ``published`` folder
-only after all of them are written. Readers resolve the newest published run
-once and read every table from it, so they see either all previous tables or
-all new ones. A failed refresh publishes nothing and re-raises.
+A refresh writes the five gold tables as one published run (see
+``strata.operators.publish``): readers see either all previous tables or all
+new ones, and a failed refresh publishes nothing and re-raises.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
-from strata.operators.sinks import overwrite_parquet
+from strata.operators.publish import (
+    current_run,
+    publish_tables,
+    read_published,
+    row_counts,
+    table_path,
+)
 from strata.plans.trips import (
     DEFAULT_AS_OF,
     DEFAULT_REGION,
@@ -59,33 +62,18 @@ def lookup_sources(spark: SparkSession, data_dir: str | None = None,
     return out
 
 
-def row_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
-    """One row per written table: ``table_name`` and its ``row_count`` read back."""
-    frames = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name, path in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def copy_lookup_dims(spark: SparkSession, sources: Mapping[str, DataFrame], gold_dir: str) -> dict[str, str]:
-    """Replace each lookup dimension with an exact copy of its source; return the paths."""
-    paths = {}
-    for dim, source in LOOKUP_DIMS:
-        path = f"{gold_dir}/{dim}"
-        overwrite_parquet(sources[source], path)
-        paths[dim] = path
-    return paths
-
-
-def build_lookup_dims(spark: SparkSession, data_dir: str, gold_dir: str | None = None,
+def build_lookup_dims(spark: SparkSession, data_dir: str, gold_root: str | None = None,
                       csv_paths: Mapping[str, str] | None = None) -> DataFrame:
-    """Copy the payment, rate-code and zone lookups into gold; report each table's rows."""
+    """Publish exact copies of the payment, rate-code and zone lookups; report each table's rows.
+
+    Each copy replaces the previous dimension for readers of ``gold_root``
+    (a new published run); CSV code files may be given instead of tables.
+    """
     prepare(spark)
-    folder = gold_dir or run_folder(spark, "gold")
-    paths = copy_lookup_dims(spark, lookup_sources(spark, data_dir, csv_paths), folder)
-    return row_counts(spark, paths)
+    root = gold_root or run_folder(spark, "gold")
+    sources = lookup_sources(spark, data_dir, csv_paths)
+    run = publish_tables(spark, root, {dim: (lambda s=source: sources[s]) for dim, source in LOOKUP_DIMS})
+    return row_counts(spark, {dim: table_path(root, run, dim) for dim, _ in LOOKUP_DIMS})
 
 
 def gold_builders(spark: SparkSession, data_dir: str, as_of: dt.datetime,
@@ -104,36 +92,18 @@ def gold_builders(spark: SparkSession, data_dir: str, as_of: dt.datetime,
 
 def publish_gold(spark: SparkSession, gold_root: str, tables: Mapping[str, Callable[[], DataFrame]],
                  run_id: str | None = None) -> str:
-    """Write every table of one run, then publish the run; return its id.
-
-    Any failure leaves the run unpublished, so readers keep the previous one,
-    and the error is raised to the caller.
-    """
-    run = run_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    for name, build in tables.items():
-        overwrite_parquet(build(), f"{gold_root}/runs/{run}/{name}")
-    marker = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], "run_id string, published_at timestamp")
-    marker.write.mode("append").parquet(f"{gold_root}/published")
-    return run
+    """Write all tables of one gold run and publish them together; return the run id."""
+    return publish_tables(spark, gold_root, tables, run_id)
 
 
 def current_gold_run(spark: SparkSession, gold_root: str) -> str | None:
-    """Id of the newest published run, or None before the first refresh."""
-    try:
-        row = spark.read.parquet(f"{gold_root}/published").agg(F.max("run_id")).first()
-    except Exception as exc:  # the published folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    return row[0] if row else None
+    """Id of the newest published gold run, or None before the first refresh."""
+    return current_run(spark, gold_root)
 
 
 def read_gold(spark: SparkSession, gold_root: str, name: str, run_id: str | None = None) -> DataFrame:
     """Read gold table ``name`` from the newest published run (or a given one)."""
-    run = run_id or current_gold_run(spark, gold_root)
-    if run is None:
-        raise FileNotFoundError(f"no published gold run under {gold_root}")
-    return spark.read.parquet(f"{gold_root}/runs/{run}/{name}")
+    return read_published(spark, gold_root, name, run_id)
 
 
 def refresh_gold(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -142,7 +112,7 @@ def refresh_gold(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAUL
     prepare(spark)
     root = gold_root or run_folder(spark, "gold")
     run = publish_gold(spark, root, gold_builders(spark, data_dir, as_of))
-    return row_counts(spark, {name: f"{root}/runs/{run}/{name}" for name in GOLD_TABLES})
+    return row_counts(spark, {name: table_path(root, run, name) for name in GOLD_TABLES})
 
 
 def enriched_trip_fact(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -19,12 +19,8 @@ from strata.functions.dates import iso_date, short_date
 from strata.operators.conform import conform_schema, union_all
 from strata.operators.joins import join_calendar, label_match
 from strata.operators.quality import DEFAULT_FLOOR, DEFAULT_LIMITS, filter_calendar, valid_trips
-from strata.operators.sinks import (
-    append_table,
-    overwrite_parquet,
-    read_partitioned,
-    write_per_source,
-)
+from strata.operators.publish import publish_tables, read_published
+from strata.operators.sinks import append_table, read_partitioned, write_new, write_per_source
 from strata.schemas import BRONZE_SCHEMA, SOURCE_COLUMN, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TABLES
 from strata.session import prepare, run_folder
 from strata.sources.files import read_table, select_files
@@ -123,22 +119,25 @@ def trip_fact(trips: DataFrame, holidays: DataFrame, as_of: dt.datetime = DEFAUL
 
 
 def build_trip_fact(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                    target: str | None = None) -> DataFrame:
-    """Build and store the gold trip fact (replacing the previous one); return it read back."""
+                    gold_root: str | None = None) -> DataFrame:
+    """Build the gold trip fact and publish it under ``gold_root``, replacing the previous one for readers.
+
+    Returns the published table read back.
+    """
     fact = trip_fact(conformed_trips(spark, data_dir), read_table(spark, data_dir, "holidays"), as_of)
-    path = target or f"{run_folder(spark, 'gold')}/fact_trips"
-    overwrite_parquet(fact, path)
-    return spark.read.parquet(path)
+    root = gold_root or run_folder(spark, "gold")
+    run = publish_tables(spark, root, {"fact_trips": lambda: fact})
+    return read_published(spark, root, "fact_trips", run)
 
 
 def build_holiday_dim(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                      region: str = DEFAULT_REGION, target: str | None = None) -> DataFrame:
-    """Build and store the holiday dimension; return it read back."""
+                      region: str = DEFAULT_REGION, gold_root: str | None = None) -> DataFrame:
+    """Build the holiday dimension and publish it under ``gold_root``; return it read back."""
     prepare(spark)
     dim = holiday_dim(read_table(spark, data_dir, "holidays"), region, DEFAULT_FLOOR, as_of)
-    path = target or f"{run_folder(spark, 'gold')}/dim_holidays"
-    overwrite_parquet(dim, path)
-    return spark.read.parquet(path)
+    root = gold_root or run_folder(spark, "gold")
+    run = publish_tables(spark, root, {"dim_holidays": lambda: dim})
+    return read_published(spark, root, "dim_holidays", run)
 
 
 def holiday_trip_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -191,14 +190,15 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, as_of: dt.datet
     """Split bronze rows into a clean table and a quarantine tagged with the first failed rule.
 
     Writes ``clean`` (valid rows, bronze columns) and ``quarantine`` (rejected
-    rows plus ``reason``) under ``target_dir``; returns the quarantine read back.
+    rows plus ``reason``) as new folders under ``target_dir``; returns the
+    quarantine read back.
     """
     from strata.operators.quality import first_failed_rule
 
     folder = target_dir or run_folder(spark, "quarantine")
     tagged = conformed_trips(spark, data_dir).withColumn("reason", first_failed_rule(as_of))
-    overwrite_parquet(tagged.filter(F.col("reason").isNull()).drop("reason"), f"{folder}/clean")
-    overwrite_parquet(tagged.filter(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    write_new(tagged.filter(F.col("reason").isNull()).drop("reason"), f"{folder}/clean")
+    write_new(tagged.filter(F.col("reason").isNotNull()), f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 
