@@ -198,3 +198,31 @@ def grant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
              .when(F.col("copies") > 1, "repeated")
              .otherwise("ok"))
     return joined.select("SalesRep", USER_COL, KEY_COL, "copies", issue.alias("issue"))
+
+
+def rep_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales rep: granted countries with targets, revenue against target, and attainment.
+
+    Each rep sees the target rows of the countries granted to them (any of
+    their e-mail spellings counts as their own grant). The target table is
+    reduced to one row per country first, so the join involves only small
+    inputs whatever the size of the protected table. Attainment is revenue
+    of rows with a target divided by the target total; the stored ratio is
+    not used.
+    """
+    prepare(spark)
+    grants = read_table(spark, data_dir, "rep_grants")
+    has_target = F.col("Target").isNotNull()
+    per_country = _per_country(read_table(spark, data_dir, "sales_targets"), [
+        F.sum("Revenue").alias("revenue"), F.sum("Target").alias("target"),
+        F.sum(F.when(has_target, F.col("Revenue"))).alias("revenue_with_target")])
+    pairs = grants.filter(F.col(KEY_COL).isNotNull()).select("SalesRep", KEY_COL).distinct()
+    joined = pairs.join(bounded_broadcast(per_country), KEY_COL, "inner")
+    out = joined.groupBy("SalesRep").agg(
+        F.countDistinct(KEY_COL).alias("countries"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum("target").cast("decimal(28,2)").alias("target"),
+        F.sum("revenue_with_target").alias("_rwt"))
+    attainment = F.when(F.col("target").isNull() | (F.col("target") == 0), F.lit(None).cast("double")) \
+        .otherwise(F.col("_rwt").cast("double") / F.col("target").cast("double"))
+    return out.select("SalesRep", "countries", "revenue", "target", attainment.alias("attainment"))

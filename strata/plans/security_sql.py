@@ -59,3 +59,14 @@ LOAD_COUNTS_SQL = """
 SELECT 'sales' AS table_name, count(*) AS row_count FROM country_sales
 UNION ALL SELECT 'targets', count(*) FROM sales_targets
 UNION ALL SELECT 'grants', count(*) FROM rep_grants"""
+
+REP_TARGET_ATTAINMENT_SQL = """
+WITH pairs AS (SELECT DISTINCT SalesRep, CountryCode FROM rep_grants WHERE CountryCode IS NOT NULL),
+c AS (SELECT CountryCode, sum(Revenue) AS revenue, sum(Target) AS target,
+             sum(Revenue) FILTER (WHERE Target IS NOT NULL) AS rwt
+      FROM sales_targets WHERE CountryCode IS NOT NULL GROUP BY 1)
+SELECT SalesRep, count(DISTINCT p.CountryCode) AS countries, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(target) AS DECIMAL(28,2)) AS target,
+       CASE WHEN sum(target) IS NULL OR sum(target) = 0 THEN NULL
+            ELSE CAST(sum(rwt) AS DOUBLE) / CAST(sum(target) AS DOUBLE) END AS attainment
+FROM pairs p JOIN c USING (CountryCode) GROUP BY SalesRep"""

@@ -214,3 +214,28 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
     zones = zone_attributes(spark, data_dir, "PULocationID", {"Borough": "Borough"})
     rows = valid_trip_rows(spark, data_dir).join(zones, "PULocationID", "left").select(*BRONZE_COLUMNS, "Borough")
     return rows.filter(F.rand(seed) < F.lit(fraction))
+
+
+def holiday_trips_by_name(spark: SparkSession, data_dir: str, region: str = DEFAULT_REGION,
+                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Trips and fares on each named holiday of the region's holiday dimension.
+
+    Valid trips are first reduced to one row per pickup day (combined
+    map-side), then joined to the holiday dimension on the text date key, as
+    a star-schema query over the gold layer would. A holiday with no trips
+    shows zero trips.
+    """
+    from strata.operators.quality import DEFAULT_FLOOR
+    from strata.plans.trips import holiday_dim
+
+    daily = (valid_trip_rows(spark, data_dir, as_of)
+             .groupBy(F.date_format(PICKUP, "yyyy-MM-dd").alias("onlyDate"))
+             .agg(F.count(F.lit(1)).alias("trips"), F.sum(money("fare_amount")).alias("fare"),
+                  F.sum("trip_distance").alias("distance")))
+    dim = holiday_dim(read_table(spark, data_dir, "holidays"), region, DEFAULT_FLOOR, as_of)
+    out = dim.select("onlyDate", "holidayName", "isPaidTimeOff").join(daily, "onlyDate", "left")
+    return out.select(
+        F.col("onlyDate").alias("holiday_date"), "holidayName", "isPaidTimeOff",
+        F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
+        F.coalesce(F.col("fare"), F.lit(0)).cast("decimal(28,2)").alias("fare"),
+        (F.col("distance") / F.col("trips")).alias("avg_distance"))

@@ -215,3 +215,12 @@ APPROX_ROUTES_EXACT_SQL = "WITH " + VALID_TRIPS + """
 SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, count(*) AS trips,
        CAST(count(DISTINCT (PULocationID, DOLocationID)) AS DOUBLE) AS routes
 FROM valid GROUP BY 1"""
+
+HOLIDAY_TRIPS_BY_NAME_SQL = "WITH " + VALID_TRIPS + """,
+daily AS (SELECT strftime(tpep_pickup_datetime, '%Y-%m-%d') AS d, count(*) AS trips,
+                 sum(CAST(fare_amount AS DECIMAL(18,2))) AS fare, sum(trip_distance) AS distance
+          FROM valid GROUP BY 1),
+dim AS (""" + HOLIDAY_DIM_SQL + """)
+SELECT dim.onlyDate AS holiday_date, dim.holidayName, dim.isPaidTimeOff, coalesce(daily.trips, 0) AS trips,
+       CAST(coalesce(daily.fare, 0) AS DECIMAL(28,2)) AS fare, daily.distance / daily.trips AS avg_distance
+FROM dim LEFT JOIN daily ON dim.onlyDate = daily.d"""

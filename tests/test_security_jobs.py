@@ -18,6 +18,7 @@ CASES = [
     (security.secured_monthly_achievement, sql.MONTHLY_ACHIEVEMENT_SQL),
     (security.grant_audit, sql.GRANT_AUDIT_SQL),
     (security.load_sales_tables, sql.LOAD_COUNTS_SQL),
+    (security.rep_target_attainment, sql.REP_TARGET_ATTAINMENT_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ CASES = [
     (gold.enriched_trip_fact, sql.ENRICHED_TRIP_FACT_SQL),
     (gold.build_lookup_dims, sql.LOOKUP_DIM_COUNTS_SQL),
     (gold.refresh_gold, sql.GOLD_COUNTS_SQL),
+    (trip_reports.holiday_trips_by_name, sql.HOLIDAY_TRIPS_BY_NAME_SQL),
 ]
 
 
