@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 # Upper bound on rows per written file, so one hot key never makes one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000

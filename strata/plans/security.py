@@ -18,7 +18,6 @@ from strata.operators.security import (
     KEY_COL,
     USER_COL,
     apply_row_policies,
-    filter_by_entitlement,
     join_entitlements,
     register_entitlement_predicate,
     with_principal,

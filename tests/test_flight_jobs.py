@@ -1,6 +1,5 @@
 """Flight jobs compared with reference SQL, and the outgoing-message round trip."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

@@ -7,14 +7,11 @@ import os
 from decimal import Decimal
 
 import numpy as np
-import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.graph import connected_components, pagerank
 from strata.plans import incremental, trip_models, trip_reports
 from strata.plans import trip_sql as sql
-from strata.schemas import TRIP_COLUMNS
 
 
 def java_double(x: float) -> str:

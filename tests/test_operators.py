@@ -14,7 +14,7 @@ from strata.operators.joins import join_calendar, label_match
 from strata.operators.quality import filter_calendar, first_failed_rule, valid_trips
 from strata.operators.sinks import append_table, create_if_absent, merge_upsert, read_partitioned, write_per_source
 from strata.plans import gold
-from strata.plans.incremental import distinct_trips, file_batches
+from strata.plans.incremental import file_batches
 from strata.schemas import TRIP_SCHEMA
 from strata.sources.files import scan_by_keyword, select_files
 from strata.streaming.sinks import BatchWriter, read_batches
