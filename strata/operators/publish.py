@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,22 @@ def new_run_id() -> str:
 
 
 def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, Callable[[], DataFrame]],
-                   run_id: str | None = None) -> str:
+                   run_id: str | None = None, concurrency: int = 4) -> str:
     """Write every table of one run, then publish the run; return its id.
 
-    Any failure leaves the run unpublished, so readers keep the previous one,
-    and the error is raised to the caller.
+    Tables are written as concurrent Spark jobs (up to ``concurrency`` at a
+    time), so small tables do not wait behind large ones. Any failure leaves
+    the run unpublished, so readers keep the previous one, and the first error
+    is raised to the caller once every write has finished.
     """
     run = run_id or new_run_id()
-    for name, build in tables.items():
-        write_new(build(), table_path(root, run, name))
+    items = list(tables.items())
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(items)))) as pool:
+        futures = [pool.submit(lambda n=name, b=build: write_new(b(), table_path(root, run, n))) for name, build in items]
+        errors = [f.exception() for f in futures]
+    failed = [e for e in errors if e is not None]
+    if failed:
+        raise failed[0]
     marker = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], "run_id string, published_at timestamp")
     marker.write.mode("append").parquet(f"{root}/published")
     return run

@@ -34,15 +34,30 @@ TABLES = ["taxi_trips", "legacy_trips", "holidays", "taxi_zones", "payment_codes
           "sales_targets", "rep_grants", "flight_messages", "device_messages", "csv_drops"]
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_over(odd)
+
+
 def _norm(v):
     if v is None:
         return None
