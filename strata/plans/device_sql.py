@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sensor jobs."""
+"""Independent SQL (DuckDB dialect) for the sensor jobs."""
 
 from __future__ import annotations
 

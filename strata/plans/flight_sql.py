@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flight jobs.
+"""Independent SQL (DuckDB dialect) for the flight jobs.
 
 ``DECODED_FLIGHTS`` restates the message decoding: keys are matched exactly,
 numbers that do not fit their type and invalid JSON give NULL, time texts are

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the row-security jobs.
+"""Independent SQL (DuckDB dialect) for the row-security jobs.
 
 Visibility: a row is visible to a principal when a grant pairs that exact
 e-mail with the row's exact country code; NULL codes match nothing.

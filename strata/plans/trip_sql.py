@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip jobs, over tables registered under their names.
+"""Independent SQL (DuckDB dialect) for the trip jobs, over tables registered under their names.
 
 Each statement restates what a job returns in plain SQL so tests can compare
 the Spark result with an independent engine. ``CONFORMED_TRIPS`` and

@@ -1,4 +1,4 @@
-"""Flight jobs compared with reference SQL, and the outgoing-message round trip."""
+"""Flight jobs compared with independent SQL, and the outgoing-message round trip."""
 
 
 import pytest
@@ -22,12 +22,12 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf001, job, reference):
-    assert_same_rows(job(spark, sf001), duck, reference)
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_independent_sql(spark, duck, sf001, job, expected_sql):
+    assert_same_rows(job(spark, sf001), duck, expected_sql)
 
 
-def test_invalid_messages_match_reference(spark, duck, sf001):
+def test_invalid_messages_match_independent_sql(spark, duck, sf001):
     got = flights.flight_invalid_messages(spark, sf001)
     assert_same_rows(got.distinct(), duck, sql.INVALID_MESSAGES_SQL)
 

@@ -82,6 +82,7 @@ def test_conform_truncates_and_nulls_bad_values(spark):
 
 
 def _trip(**kw):
+    """A made-up trip row; keyword arguments override single values."""
     base = dict(VendorID=1, tpep_pickup_datetime=dt.datetime(2020, 1, 1, 10), tpep_dropoff_datetime=dt.datetime(2020, 1, 1, 11),
                 passenger_count=1, trip_distance=1.0, RatecodeID=1, store_and_fwd_flag="N", PULocationID=1,
                 DOLocationID=2, payment_type=1, fare_amount=10.0, extra=0.0, mta_tax=0.5, tip_amount=1.0,

@@ -1,4 +1,4 @@
-"""Row-security jobs compared with reference SQL, plus laws of the entitlement filter."""
+"""Row-security jobs compared with independent SQL, plus laws of the entitlement filter."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,12 +22,13 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf001, job, reference):
-    assert_same_rows(job(spark, sf001), duck, reference)
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_independent_sql(spark, duck, sf001, job, expected_sql):
+    assert_same_rows(job(spark, sf001), duck, expected_sql)
 
 
 def _tables(spark):
+    # Made-up sales rows and grants (invented e-mail addresses) for the test.
     sales = spark.createDataFrame(
         [("US", 1), ("US", 1), ("CA", 2), (None, 3), ("us", 4), ("UK", 5)], "CountryCode string, v int")
     grants = spark.createDataFrame(

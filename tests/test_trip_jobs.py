@@ -1,4 +1,4 @@
-"""Trip jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Trip jobs compared with independent SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -34,6 +34,6 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf001, job, reference):
-    assert_same_rows(job(spark, sf001), duck, reference)
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_independent_sql(spark, duck, sf001, job, expected_sql):
+    assert_same_rows(job(spark, sf001), duck, expected_sql)
