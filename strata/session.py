@@ -8,11 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Wall-clock timestamps keep their digits only in a UTC session.
     "spark.sql.session.timeZone": "UTC",
+    # Re-plan joins and aggregations from measured sizes; split skewed
+    # partitions of joins and of rebalanced writes; merge small shuffle
+    # partitions up to the advisory size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Streaming state (deduplication keys, running aggregates) lives in
+    # RocksDB on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
