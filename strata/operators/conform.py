@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,3 +75,11 @@ def with_path_basename(df: DataFrame, out: str = "fileName", path_col: str | Non
     """Add the last segment of each row's input path (URL-encoded, as Spark reports paths)."""
     path = F.col(path_col) if path_col else F.col("_metadata.file_path")
     return df.withColumn(out, F.element_at(F.split(path, "/"), -1))
+
+
+def project(df: DataFrame, columns: Sequence[str | Column] = ("*",), derived: dict[str, Column] | None = None,
+            drop: Sequence[str] = ()) -> DataFrame:
+    """Column list (``*`` for all), derived columns by name, and columns to leave out."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    out = df.select(*cols, *[expr.alias(name) for name, expr in (derived or {}).items()])
+    return out.drop(*drop) if drop else out

@@ -111,3 +111,8 @@ def _assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
 def replace_table(df: DataFrame, path: str) -> None:
     """Drop and rebuild the table at ``path`` from ``df``."""
     overwrite_parquet(df, path)
+
+
+def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
+    """A one-row frame with the number of rows (a partial then final count, never a collect)."""
+    return df.agg(F.count(F.lit(1)).alias(name))

@@ -61,6 +61,12 @@ def ingest_csv_folder(spark: SparkSession, source_dir: str, target: str, checkpo
     return read_people(spark, target)
 
 
+def ingest_csv_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the CSV files of ``source_dir`` into ``target`` (rows, file name, ingest time); see ``ingest_csv_folder``."""
+    return ingest_csv_folder(spark, source_dir, target, checkpoint, max_files_per_trigger)
+
+
 def read_people(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, PEOPLE_TABLE_SCHEMA).select(*PEOPLE_COLUMNS)
 

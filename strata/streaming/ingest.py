@@ -26,13 +26,20 @@ def ingest_json_stream(stream: DataFrame, schema: T.StructType, target: str, che
     return start_append(stream, writer, checkpoint, trigger=trigger, interval=interval)
 
 
-def resume(query_factory, *args, **kwargs) -> StreamingQuery:
-    """Restart a stream with the same checkpoint and target: only unseen input is processed."""
-    return drain(query_factory(*args, **kwargs))
+def stream_append(stream: DataFrame, target: str, checkpoint: str, trigger: str = "availableNow",
+                  interval: str = "10 seconds", partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Append every micro-batch of ``stream`` to ``target`` idempotently, keeping offsets in ``checkpoint``."""
+    return start_append(stream, BatchWriter(target, partition_by=partition_by), checkpoint, trigger=trigger,
+                        interval=interval)
 
 
-def replay(spark: SparkSession, query_factory, source_args: tuple, new_target: str, new_checkpoint: str,
-           schema: T.StructType) -> DataFrame:
+def stream_resume(start_query, *args, **kwargs) -> StreamingQuery:
+    """Restart a stream with the same checkpoint and target and drain it: only unseen input is processed."""
+    return drain(start_query(*args, **kwargs))
+
+
+def stream_replay(spark: SparkSession, start_query, source_args: tuple, new_target: str, new_checkpoint: str,
+                  schema: T.StructType) -> DataFrame:
     """Rebuild a table from all retained input: a fresh checkpoint always goes with a fresh target."""
-    drain(query_factory(*source_args, new_target, new_checkpoint))
+    drain(start_query(*source_args, new_target, new_checkpoint))
     return read_batches(spark, new_target, schema)

@@ -74,3 +74,10 @@ def test_prepared_messages_decode_back_to_raw_values(spark, sf001):
 def test_upsert_keeps_one_row_per_key(spark, sf001):
     table = flights.flight_record_upsert(spark, sf001)
     assert table.count() == table.select("icao24", "firstSeen").distinct().count()
+
+
+def test_drained_stream_equals_batch_decode(spark, sf001):
+    from strata.sources.files import read_table
+    streamed = flights.ingest_flight_stream(spark, sf001)
+    batch = flights.decode_flights(read_table(spark, sf001, "flight_messages")).select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

@@ -200,3 +200,23 @@ def test_typed_insert_casts_text_dates(spark, tmp_path):
                  "Revenue DECIMAL(10,2)", str(tmp_path / "s"))
     row = spark.table("sales_typed_test").first()
     assert row.SalesDate == dt.date(2024, 2, 27)
+
+
+def test_stream_append_resume_and_replay(spark, tmp_path):
+    from strata.sources.messages import stream_parquet
+    from strata.streaming.ingest import stream_append, stream_replay, stream_resume
+
+    src = str(tmp_path / "src")
+    schema = T.StructType([T.StructField("v", T.IntegerType())])
+    spark.createDataFrame([(1,), (2,)], schema).write.parquet(src + "/a")
+    target, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
+
+    def start(target_path, checkpoint):
+        return stream_append(stream_parquet(spark, src + "/*", schema), target_path, checkpoint)
+
+    stream_resume(start, target, ckpt)
+    spark.createDataFrame([(3,)], schema).write.parquet(src + "/b")
+    stream_resume(start, target, ckpt)
+    assert sorted(r.v for r in read_batches(spark, target, schema).collect()) == [1, 2, 3]
+    again = stream_replay(spark, start, (), str(tmp_path / "t2"), str(tmp_path / "c2"), schema)
+    assert sorted(r.v for r in again.collect()) == [1, 2, 3]
