@@ -15,7 +15,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
     the table size. Larger inputs are returned unmarked and Spark falls back to
     a shuffled join (adaptive execution may still pick a broadcast at run time
-    from measured sizes).
+    from measured sizes). Use it for lookup tables read from storage; for a
+    side that is itself an aggregate of a large table, join plainly and let
+    adaptive execution decide from the measured shuffle size, so the aggregate
+    is not computed twice.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 from strata.operators.security import (
     KEY_COL,
     USER_COL,
@@ -145,8 +144,10 @@ def rls_visibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                            [F.count(F.lit(1)).alias("t_rows"), F.sum("Revenue").alias("t_rev"),
                             F.sum("Target").alias("t_target")])
     pairs = grants.filter(F.col(KEY_COL).isNotNull()).select(USER_COL, KEY_COL).distinct()
-    per_user = (pairs.join(bounded_broadcast(sales), KEY_COL, "left")
-                .join(bounded_broadcast(targets), KEY_COL, "left")
+    # The per-country aggregates are derived from the protected tables; adaptive
+    # execution broadcasts them from their measured size, with no second pass.
+    per_user = (pairs.join(sales, KEY_COL, "left")
+                .join(targets, KEY_COL, "left")
                 .groupBy(USER_COL)
                 .agg(F.sum("s_rows").alias("s_rows"), F.sum("s_rev").alias("s_rev"),
                      F.sum("t_rows").alias("t_rows"), F.sum("t_rev").alias("t_rev"),
@@ -191,7 +192,7 @@ def grant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
              .filter(F.col(KEY_COL).isNotNull()).distinct()
              .select(F.col(KEY_COL).alias("_code"), F.lit(True).alias("_has_data")))
     counted = grants.groupBy("SalesRep", USER_COL, KEY_COL).agg(F.count(F.lit(1)).alias("copies"))
-    joined = counted.join(bounded_broadcast(codes), counted[KEY_COL] == codes["_code"], "left")
+    joined = counted.join(codes, counted[KEY_COL] == codes["_code"], "left")
     issue = (F.when(F.col(KEY_COL).isNull(), "null_country")
              .when(F.col("_has_data").isNull(), "no_data")
              .when(F.col("copies") > 1, "repeated")
@@ -216,7 +217,7 @@ def rep_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("Revenue").alias("revenue"), F.sum("Target").alias("target"),
         F.sum(F.when(has_target, F.col("Revenue"))).alias("revenue_with_target")])
     pairs = grants.filter(F.col(KEY_COL).isNotNull()).select("SalesRep", KEY_COL).distinct()
-    joined = pairs.join(bounded_broadcast(per_country), KEY_COL, "inner")
+    joined = pairs.join(per_country, KEY_COL, "inner")
     out = joined.groupBy("SalesRep").agg(
         F.countDistinct(KEY_COL).alias("countries"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
