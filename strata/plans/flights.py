@@ -183,12 +183,13 @@ def approx_distinct_aircraft_daily(spark: SparkSession, data_dir: str, rsd: floa
 def frequent_departure_airports(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
     """Departure airports holding at least ``share`` of the flights, with their counts.
 
-    Counts are combined map-side per airport; the total is a scalar subquery,
-    so no row is gathered in one place.
+    Counts are combined map-side per airport; the total is a scalar subquery
+    over those counts (Spark reuses their shuffle), so no row is gathered in
+    one place.
     """
     flights = current_flights(ingested_flights(spark, data_dir)).filter(F.col(PARTITION_COLUMN).isNotNull())
     counts = flights.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("n"))
-    total = flights.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()
     return (counts.filter(F.col("n") >= F.lit(share) * total)
             .select(PARTITION_COLUMN, F.col("n").cast("double").alias("flights")))
 
