@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,15 +67,25 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def create_if_absent(spark: SparkSession, df: DataFrame, name: str, path: str) -> bool:
+def _table_writer(df: DataFrame, path: str, bucket_by: str | None, buckets: int | None):
+    writer = df.write.mode("errorifexists").format("parquet").option("path", path)
+    if bucket_by and buckets:
+        writer = writer.bucketBy(int(buckets), bucket_by).sortBy(bucket_by)
+    return writer
+
+
+def create_if_absent(spark: SparkSession, df: DataFrame, name: str, path: str,
+                     bucket_by: str | None = None, buckets: int | None = None) -> bool:
     """Create table ``name`` at ``path`` from ``df`` unless it exists.
 
     Returns whether it already existed. An existing table is never
-    overwritten; only a missing one is written and registered.
+    overwritten; only a missing one is written and registered. With
+    ``bucket_by`` the table is bucketed on that key, so later upserts join it
+    without shuffling it.
     """
     if table_exists(spark, name):
         return True
-    df.write.mode("errorifexists").option("path", path).format("parquet").saveAsTable(name)
+    _table_writer(df, path, bucket_by, buckets).saveAsTable(name)
     return False
 
 
@@ -86,22 +97,38 @@ def merge_upsert(spark: SparkSession, name: str, updates: DataFrame, keys: Seque
     rows stay; nothing is deleted. Keys must be unique on both sides (an
     error otherwise) and NULL keys never match. The merged table is written to
     ``new_path`` and the catalog entry is re-pointed there, so the old files
-    are never overwritten while the plan still reads them.
+    are never overwritten while the plan still reads them. A table bucketed
+    on a single key keeps its bucketing, and its side of the anti-join is read
+    bucket by bucket instead of being shuffled.
     """
     current = spark.table(name)
     columns = current.columns
     if check_unique:
         _assert_unique(updates, keys, "incoming rows")
-    keyed_update = updates.select(*columns)
-    cond = [current[k].eqNullSafe(keyed_update[k]) & current[k].isNotNull() for k in keys]
-    untouched = current.join(keyed_update, cond, "left_anti")
-    merged = untouched.unionByName(keyed_update)
-    merged.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(new_path)
+    incoming = updates.select(*columns)
+    cond = [current[k] == incoming[k] for k in keys]
+    untouched = current.join(incoming, cond, "left_anti")
+    merged = untouched.unionByName(incoming)
+    bucket_by, buckets = _bucketing(spark, name)
+    staging = f"{name}_v{uuid.uuid4().hex[:12]}"
+    _table_writer(merged, new_path, bucket_by, buckets).saveAsTable(staging)
+    spark.sql(f"DROP TABLE {staging}")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def _bucketing(spark: SparkSession, name: str) -> tuple[str | None, int | None]:
+    """The single bucket column and bucket count of a catalog table, if it is bucketed on one key."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    info = {r.col_name: r.data_type for r in rows}
+    cols, num = info.get("Bucket Columns"), info.get("Num Buckets")
+    if not cols or not num:
+        return None, None
+    names = [c.strip().strip("`") for c in cols.strip("[]").split(",")]
+    return (names[0], int(num)) if len(names) == 1 else (None, None)
+
+
 def _assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
     if dup:

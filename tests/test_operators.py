@@ -220,3 +220,23 @@ def test_stream_append_resume_and_replay(spark, tmp_path):
     assert sorted(r.v for r in read_batches(spark, target, schema).collect()) == [1, 2, 3]
     again = stream_replay(spark, start, (), str(tmp_path / "t2"), str(tmp_path / "c2"), schema)
     assert sorted(r.v for r in again.collect()) == [1, 2, 3]
+
+
+def test_bucketed_target_is_not_shuffled_by_upserts(spark, tmp_path, capsys):
+    from strata.operators.sinks import _bucketing
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(20)], "k string, v int")
+    create_if_absent(spark, first, "t_bucketed", str(tmp_path / "v1"), bucket_by="k", buckets=4)
+    updates = spark.createDataFrame([("k1", 100), ("new", 7)], "k string, v int")
+    merged = merge_upsert(spark, "t_bucketed", updates, ["k"], str(tmp_path / "v2"))
+    assert _bucketing(spark, "t_bucketed") == ("k", 4)
+    got = {r.k: r.v for r in merged.collect()}
+    assert got["k1"] == 100 and got["new"] == 7 and got["k2"] == 2 and len(got) == 21
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cur = spark.table("t_bucketed")
+        cur.join(updates, cur["k"] == updates["k"], "left_anti").explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan_side = plan.split("FileScan parquet spark_catalog.default.t_bucketed")[0].splitlines()[-1]
+    assert "Exchange" not in scan_side
