@@ -216,3 +216,23 @@ def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.date_format(pickup, "yyyy-MM").alias("pickup_month"), late.alias("months_late"),
                     pickup, "PULocationID", "fare_amount")
             .filter(F.col("months_late") >= 1))
+
+
+def raw_files_to_bronze(spark: SparkSession, raw_root: str, bronze_root: str | None = None,
+                        keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Conform the monthly files of a raw folder into per-file bronze folders.
+
+    Files whose names contain a keyword are selected (each once); files are
+    grouped by their own Parquet schema, each group is read in one scan and
+    cast to the trip contract, ``file_name`` is the source file's base name,
+    and the groups are unioned by name and stored one folder per source file.
+    """
+    from strata.sources.raw_files import conform_files, list_files
+
+    prepare(spark)
+    root = bronze_root or run_folder(spark, "bronze")
+    paths = list_files(spark, raw_root, keywords)
+    if not paths:
+        raise FileNotFoundError(f"no file under {raw_root} matches {list(keywords)}")
+    write_per_source(conform_files(spark, paths, TRIP_SCHEMA), root, SOURCE_COLUMN)
+    return read_bronze(spark, root)
