@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.dates import WALL_CLOCK, ts_lit
+from strata.functions.dates import (
+    WALL_CLOCK,
+    ts_lit,
+    with_duration_minutes,
+    with_epoch_time,
+    with_ingest_time,
+)
 from strata.functions.json import body_text, decode_json, encode_json, is_valid_json
 from strata.operators.dedup import first_per_key, latest_per_key
 from strata.operators.sinks import create_if_absent, merge_upsert
@@ -237,21 +243,13 @@ def prepare_flight_events(spark: SparkSession, data_dir: str, tz: str = "+05:30"
     """
     prepare(spark)
     decoded = decode_flights(read_table(spark, data_dir, "flight_messages"))
-    raw = decoded.filter(F.col("firstSeen").isNotNull() & F.col("lastSeen").isNotNull())
-    wall = lambda c: F.date_format(F.from_utc_timestamp(F.timestamp_seconds(F.col(c).cast("bigint")), tz), WALL_CLOCK)
-    events = raw.select(
-        "icao24",
-        F.col("firstSeen").cast("bigint").alias("firstSeen"),
-        wall("firstSeen").alias("firstSeen_time"),
-        "estDepartureAirport",
-        F.col("lastSeen").cast("bigint").alias("lastSeen"),
-        wall("lastSeen").alias("lastseen_time"),
-        "estArrivalAirport",
-        ((F.col("lastSeen").cast("double") - F.col("firstSeen").cast("double")) / 60.0).alias("durationOfFlightInMinutes"),
-        "callsign",
-        *FLIGHT_COLUMNS[9:],
-        F.date_format(F.from_utc_timestamp(ts_lit(as_of), tz), WALL_CLOCK).alias("current_time"),
-    )
+    raw = (decoded.filter(F.col("firstSeen").isNotNull() & F.col("lastSeen").isNotNull())
+           .withColumn("firstSeen", F.col("firstSeen").cast("bigint"))
+           .withColumn("lastSeen", F.col("lastSeen").cast("bigint")))
+    events = with_epoch_time(raw, {"firstSeen": "firstSeen_time", "lastSeen": "lastseen_time"}, tz=tz)
+    events = with_duration_minutes(events, "firstSeen", "lastSeen", "durationOfFlightInMinutes")
+    events = with_ingest_time(events, "_sent", as_of)
+    events = events.withColumn("current_time", F.date_format(F.from_utc_timestamp(F.col("_sent"), tz), WALL_CLOCK))
     events = encode_json(events, MESSAGE_FIELDS, "body")
     return events.select("icao24", "firstSeen", "firstSeen_time", "lastSeen", "lastseen_time",
                          "durationOfFlightInMinutes", "current_time", "body")
