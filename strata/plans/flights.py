@@ -76,18 +76,20 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
 
 def start_flight_ingest(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
                         start: dt.datetime | None = None, trigger: str = "availableNow",
-                        after_write=None, max_files_per_trigger: int | None = None):
+                        after_write=None, max_files_per_trigger: int | None = None, quarantine: bool = True):
     """Start the flight ingest: decode each micro-batch and append it partitioned by departure airport.
 
-    Invalid messages are also written to ``<target>_quarantine``. ``start``
-    skips messages enqueued earlier. Returns the running query.
+    With ``quarantine`` invalid messages are also written to
+    ``<target>_quarantine``. ``start`` skips messages enqueued earlier.
+    Returns the running query.
     """
     prepare(spark)
     stream = stream_table(spark, data_dir, "flight_messages", MESSAGE_ENVELOPE, max_files_per_trigger)
     if start is not None:
         stream = stream_from_time(stream, start)
+    sides = {"quarantine": quarantined_messages} if quarantine else {}
     writer = BatchWriter(target, partition_by=[PARTITION_COLUMN], transform=decode_flights,
-                         side_outputs={"quarantine": quarantined_messages}, after_write=after_write)
+                         side_outputs=sides, after_write=after_write)
     return start_append(stream, writer, checkpoint, trigger=trigger, interval="15 seconds")
 
 
@@ -96,21 +98,27 @@ def read_flight_table(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, FLIGHT_TABLE_SCHEMA)
 
 
-def ingested_flights(spark: SparkSession, data_dir: str, start: dt.datetime | None = None) -> DataFrame:
-    """Drain the flight stream into a fresh table and return the table."""
+def ingested_flights(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
+                     quarantine: bool = False) -> DataFrame:
+    """Drain the flight stream into a fresh table and return the table.
+
+    Reports use this without the quarantine side table, which only the
+    ingest job itself maintains.
+    """
     folder = run_folder(spark, "flights")
-    drain(start_flight_ingest(spark, data_dir, f"{folder}/flights", f"{folder}/_checkpoint", start))
+    drain(start_flight_ingest(spark, data_dir, f"{folder}/flights", f"{folder}/_checkpoint", start,
+                              quarantine=quarantine))
     return read_flight_table(spark, f"{folder}/flights")
 
 
 def ingest_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message decoded into the 15 flight columns, redeliveries included."""
-    return ingested_flights(spark, data_dir).select(*FLIGHT_COLUMNS)
+    """Every message decoded into the 15 flight columns, redeliveries included (with its quarantine)."""
+    return ingested_flights(spark, data_dir, quarantine=True).select(*FLIGHT_COLUMNS)
 
 
 def flight_stream_from_time(spark: SparkSession, data_dir: str, start: dt.datetime = SPLIT_TIME) -> DataFrame:
     """The flight ingest started at ``start`` (enqueue time, inclusive)."""
-    return ingested_flights(spark, data_dir, start).select(*FLIGHT_COLUMNS)
+    return ingested_flights(spark, data_dir, start, quarantine=True).select(*FLIGHT_COLUMNS)
 
 
 def flight_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
