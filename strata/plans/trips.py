@@ -37,10 +37,10 @@ def conformed_trips(spark: SparkSession, data_dir: str, keywords: Iterable[str]
                     tables: Sequence[str] = TRIP_TABLES, files: Sequence[str] | None = None) -> DataFrame:
     """Rows of the selected files of every layout, conformed, with ``file_name``.
 
-    Selection is a keyword test on the file name (or, with ``files``, an exact
-    list of names; with neither, every file), pushed into each scan; each layout is cast to the contract
-    on its own, then the layouts are unioned by name. One output row per input
-    row read.
+    Selection is a keyword test on the file name (or, with ``files``, an
+    exact list of names; with neither, every file), pushed into each scan.
+    Each layout is cast to the contract on its own, then the layouts are
+    unioned by name. One output row per input row read.
     """
     prepare(spark)
     words = list(keywords)
