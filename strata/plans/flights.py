@@ -135,17 +135,24 @@ def flight_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{target}_quarantine", QUARANTINE_SCHEMA)
 
 
-def flight_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_message_dedup(spark: SparkSession, data_dir: str, redelivery_within: str | None = None) -> DataFrame:
     """Drop redelivered messages from the stream, keeping each (partition, sequence number) once.
 
     Uses Spark's streaming deduplication, whose state holds the keys already
-    seen (use the RocksDB state store for large key counts); no watermark
-    is set, so a message is kept however late it arrives.
+    seen (kept in RocksDB by ``build_session``). By default no watermark is
+    set, so a message is kept however late it arrives and the state grows with
+    the number of messages. When the broker guarantees redelivery within a
+    known delay, ``redelivery_within`` (for example ``"2 days"``) bounds the
+    state: keys are forgotten once the enqueue-time watermark passes them.
     """
     prepare(spark)
     folder = run_folder(spark, "flight_dedup")
     stream = stream_table(spark, data_dir, "flight_messages", MESSAGE_ENVELOPE)
-    unique = stream.dropDuplicates(["partition_id", "sequence_number"])
+    keys = ["partition_id", "sequence_number"]
+    if redelivery_within:
+        unique = stream.withWatermark("enqueued_time", redelivery_within).dropDuplicatesWithinWatermark(keys)
+    else:
+        unique = stream.dropDuplicates(keys)
     drain(start_append(unique, BatchWriter(f"{folder}/messages"), f"{folder}/_checkpoint"))
     return read_batches(spark, f"{folder}/messages", MESSAGE_ENVELOPE)
 

@@ -81,3 +81,8 @@ def test_drained_stream_equals_batch_decode(spark, sf001):
     streamed = flights.ingest_flight_stream(spark, sf001)
     batch = flights.decode_flights(read_table(spark, sf001, "flight_messages")).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_bounded_dedup_keeps_one_copy(spark, sf001):
+    bounded = flights.flight_message_dedup(spark, sf001, redelivery_within="3650 days")
+    assert bounded.count() == bounded.select("partition_id", "sequence_number").distinct().count()
