@@ -27,9 +27,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 1000) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex id of its component.
 
-    Min-label propagation: each round a vertex takes the smallest label among
-    itself and its neighbours; it stops when a round changes no label (after
-    at most the graph's diameter rounds). Returns ``(vertex, component)``.
+    Min-label propagation with pointer jumping: each round a vertex takes the
+    smallest label among itself and its neighbours, then the label of that
+    label (a label is always a vertex of the same component with a label no
+    larger than its own), which roughly halves label distances along long
+    paths. It stops when a round changes no label. Returns ``(vertex, component)``.
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .union(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
@@ -39,8 +41,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = _cut(both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
     for _ in range(max_rounds):
         offers = both.join(labels, both["a"] == labels["vertex"]).select(F.col("b").alias("vertex"), "component")
-        new = (labels.unionByName(offers).groupBy("vertex").agg(F.min("component").alias("component")))
-        new = _cut(new)
+        step = labels.unionByName(offers).groupBy("vertex").agg(F.min("component").alias("component"))
+        parent = step.select(F.col("vertex").alias("component"), F.col("component").alias("jump"))
+        new = _cut(step.join(parent, "component", "left")
+                   .select("vertex", F.least(F.col("component"), F.coalesce(F.col("jump"), F.col("component")))
+                           .alias("component")))
         changed = (new.join(labels.withColumnRenamed("component", "old"), "vertex")
                    .filter(F.col("component") != F.col("old")).limit(1).count())
         labels = new

@@ -177,3 +177,12 @@ def test_forecast_beats_same_hour_last_week(spark, sf001):
     naive_err = sum(abs(hourly.get((z, h - dt.timedelta(days=7)), 0) - a) for (z, h), a in actual.items())
     assert total > 0
     assert model_err / total <= naive_err / total
+
+
+def test_connected_components_on_a_long_chain(spark):
+    n = 200
+    edges = spark.createDataFrame([(i + 1, i) for i in range(n - 1)] + [(1000 + i, 1000 + i + 1) for i in range(5)],
+                                  "src int, dst int")
+    got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    assert all(got[i] == 0 for i in range(n))
+    assert all(got[1000 + i] == 1000 for i in range(6))
