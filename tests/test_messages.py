@@ -72,3 +72,27 @@ def test_telemetry_rows_and_typed_values(spark):
     assert ("e2", "label", "x", None, None) in by
     assert ("e3", None, None, None, None) in by and ("e4", None, None, None, None) in by
     assert any(all(v is None for v in r) for r in rows)
+
+
+def test_generic_json_stream_ingest(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from strata.schemas import SENSOR_SCHEMA
+    from strata.sources.messages import stream_parquet
+    from strata.streaming.ingest import ingest_json_stream
+    from strata.streaming.sinks import drain, read_batches
+
+    # Made-up sensor messages in a file-backed message log.
+    log = str(tmp_path / "log")
+    bodies = ['{"id": "d1", "timestamp": "2024-03-01 00:46:25.305681", "uv": 0.5, "temperature": 85, "humidity": 87}',
+              '{"id": "d2", "timestamp": "2024-03-01 01:00:00", "uv": 0.1, "temperature": null, "humidity": 70}',
+              'not json']
+    env = spark.createDataFrame([(str(i), b.encode()) for i, b in enumerate(bodies)], "partition_id string, body binary")
+    env.write.parquet(log)
+    schema = T.StructType([T.StructField("partition_id", T.StringType()), T.StructField("body", T.BinaryType())])
+    target = str(tmp_path / "sensors")
+    drain(ingest_json_stream(stream_parquet(spark, log, schema), SENSOR_SCHEMA, target, str(tmp_path / "ckpt"),
+                             keep=("partition_id",)))
+    out_schema = T.StructType([T.StructField("partition_id", T.StringType())] + list(SENSOR_SCHEMA.fields))
+    rows = {r.partition_id: r for r in read_batches(spark, target, out_schema).collect()}
+    assert rows["0"].temperature == 85 and rows["1"].temperature is None and rows["2"].id is None

@@ -125,3 +125,12 @@ def test_sample_policy_switched_off_shows_everything(spark):
                               "nobody@sample.example", enabled=False)[0]
     got = spark.sql(f"SELECT count(*) AS n, sum(Revenue) AS r, sum(Target) AS t FROM {view}").first()
     assert (got.n, float(got.r), float(got.t)) == (10, 12990.0, 15480.0)
+
+
+def test_column_predicate_matches_semi_join(spark):
+    from strata.operators.security import entitlement_predicate
+    sales, grants = _tables(spark)
+    for who in ("rep1@x.example", "admin@x.example", "nobody@x.example"):
+        by_column = sorted(r.v for r in sales.filter(entitlement_predicate(grants, who, "CountryCode")).collect())
+        by_join = sorted(r.v for r in filter_by_entitlement(sales, grants, who).collect())
+        assert by_column == by_join
