@@ -29,8 +29,19 @@ def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, file_
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the table stored as ``<data_dir>/<name>.parquet``."""
-    return stream_parquet(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    """Stream the table stored as ``<data_dir>/<name>.parquet``.
+
+    A table written by Spark is a folder of part files, streamed as that
+    folder (new part files become new micro-batches). A table that is a single
+    file is streamed from its parent folder with a file-name filter, since a
+    file stream needs a folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    if single_file:
+        return stream_parquet(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    return stream_parquet(spark, path, schema, None, max_files_per_trigger)
 
 
 def stream_messages(spark: SparkSession, fmt: str, options: dict[str, str], path: str | None = None) -> DataFrame:

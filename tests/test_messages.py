@@ -96,3 +96,24 @@ def test_generic_json_stream_ingest(spark, tmp_path):
     out_schema = T.StructType([T.StructField("partition_id", T.StringType())] + list(SENSOR_SCHEMA.fields))
     rows = {r.partition_id: r for r in read_batches(spark, target, out_schema).collect()}
     assert rows["0"].temperature == 85 and rows["1"].temperature is None and rows["2"].id is None
+
+
+def test_stream_table_reads_folder_and_single_file_tables(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from strata.sources.messages import stream_table
+    from strata.streaming.sinks import BatchWriter, drain, read_batches, start_append
+
+    schema = T.StructType([T.StructField("v", T.IntegerType())])
+    folder = tmp_path / "folder_tables"
+    spark.createDataFrame([(1,), (2,), (3,)], schema).repartition(3).write.parquet(str(folder / "msgs.parquet"))
+    single = tmp_path / "file_tables"
+    single.mkdir()
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    pq.write_table(pa.table({"v": pa.array([7, 8], pa.int32())}), str(single / "msgs.parquet"))
+    for root, want in ((folder, [1, 2, 3]), (single, [7, 8])):
+        target = str(tmp_path / f"out_{root.name}")
+        drain(start_append(stream_table(spark, str(root), "msgs", schema, max_files_per_trigger=1),
+                           BatchWriter(target), str(tmp_path / f"ckpt_{root.name}")))
+        assert sorted(r.v for r in read_batches(spark, target, schema).collect()) == want
