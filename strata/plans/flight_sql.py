@@ -93,3 +93,18 @@ MESSAGE_DEDUP_SQL = "SELECT DISTINCT partition_id, sequence_number, enqueued_tim
 APPROX_AIRCRAFT_EXACT_SQL = "WITH " + CURRENT_FLIGHTS + """
 SELECT CAST(make_timestamp(CAST(firstSeen AS BIGINT) * 1000000) AS DATE) AS day, count(*) AS flights,
        CAST(count(DISTINCT icao24) AS DOUBLE) AS aircraft FROM current GROUP BY 1"""
+
+FLIGHT_RECORD_UPSERT_SQL = "WITH " + DECODED_FLIGHTS + """,
+keyed AS (SELECT * FROM decoded WHERE icao24 IS NOT NULL AND firstSeen IS NOT NULL),
+l1 AS (SELECT * FROM keyed WHERE enqueued_time < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+       QUALIFY row_number() OVER (PARTITION BY icao24, firstSeen
+                                  ORDER BY enqueued_time DESC, partition_id DESC, sequence_number DESC) = 1),
+l2 AS (SELECT * FROM keyed WHERE enqueued_time >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+       QUALIFY row_number() OVER (PARTITION BY icao24, firstSeen
+                                  ORDER BY enqueued_time DESC, partition_id DESC, sequence_number DESC) = 1),
+merged AS (SELECT * FROM l2 UNION ALL
+           SELECT * FROM l1 WHERE (icao24, firstSeen) NOT IN (SELECT (icao24, firstSeen) FROM l2))
+SELECT """ + FLIGHT_COLUMNS_SQL + """, enqueued_time FROM merged"""
+
+DEPARTURE_COUNTS_SQL = "WITH " + CURRENT_FLIGHTS + """
+SELECT estDepartureAirport, count(*) AS n FROM current WHERE estDepartureAirport IS NOT NULL GROUP BY 1"""

@@ -86,3 +86,44 @@ def test_drained_stream_equals_batch_decode(spark, sf001):
 def test_bounded_dedup_keeps_one_copy(spark, sf001):
     bounded = flights.flight_message_dedup(spark, sf001, redelivery_within="3650 days")
     assert bounded.count() == bounded.select("partition_id", "sequence_number").distinct().count()
+
+
+def test_record_upsert_matches_independent_sql(spark, duck, sf001):
+    assert_same_rows(flights.flight_record_upsert(spark, sf001), duck, sql.FLIGHT_RECORD_UPSERT_SQL)
+
+
+def test_frequent_airports_follow_the_share_rules(spark, duck, sf001):
+    exact = dict(duck.execute(sql.DEPARTURE_COUNTS_SQL).fetchall())
+    n = sum(exact.values())
+    got = {r.estDepartureAirport: r.flights for r in flights.frequent_departure_airports(spark, sf001).collect()}
+    for airport, count in exact.items():
+        if count >= 0.025 * n:
+            assert airport in got
+        if count < 0.015 * n:
+            assert airport not in got
+    for airport, estimate in got.items():
+        assert abs(estimate - exact[airport]) <= 0.05 * exact[airport]
+
+
+def test_route_components_match_union_find(spark, duck, sf001):
+    edges = duck.execute("WITH " + sql.CURRENT_FLIGHTS + " SELECT estDepartureAirport, estArrivalAirport FROM current "
+                         "WHERE estDepartureAirport IS NOT NULL AND estArrivalAirport IS NOT NULL").fetchall()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for v in list(parent):
+        members.setdefault(find(v), []).append(v)
+    want = {v: min(group) for group in members.values() for v in group}
+    got = {r.airport: r.component for r in flights.airport_route_components(spark, sf001).collect()}
+    assert got == want

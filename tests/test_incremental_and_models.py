@@ -186,3 +186,22 @@ def test_connected_components_on_a_long_chain(spark):
     got = {r.vertex: r.component for r in connected_components(edges).collect()}
     assert all(got[i] == 0 for i in range(n))
     assert all(got[1000 + i] == 1000 for i in range(6))
+
+
+def test_zone_rank_matches_power_iteration_on_real_trips(spark, duck, sf001):
+    edges = duck.execute("WITH " + sql.VALID_TRIPS + " SELECT PULocationID, DOLocationID, count(*) FROM valid "
+                         "WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2").fetchall()
+    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n, d = len(nodes), 0.85
+    w = np.zeros((n, n))
+    for a, b, c in edges:
+        w[idx[a], idx[b]] += c
+    out = w.sum(axis=1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(500):
+        r = (1 - d) / n + d * (p.T @ r) + d * r[out == 0].sum() / n
+    got = {row.zone_id: row.rank for row in trip_models.zone_flow_rank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[v] - r[idx[v]]) for v in nodes) < 1e-9
