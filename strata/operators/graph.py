@@ -77,8 +77,12 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return spark.createDataFrame([], "vertex int, rank double")
     base = (1.0 - damping) / n
     ranks = _cut(vertices.select("vertex", "dangling", F.lit(1.0 / n).alias("rank")))
+    has_dangling = vertices.filter("dangling").limit(1).count() > 0
     for i in range(1, max_rounds + 1):
-        dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        # Rank held by vertices without outgoing edges, spread evenly; a graph
+        # without such vertices needs no per-round sum.
+        dangling_mass = (ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+                         if has_dangling else F.lit(0.0))
         flow = (trans.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         new = (ranks.select("vertex", "dangling", F.col("rank").alias("old"))
