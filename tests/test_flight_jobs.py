@@ -127,3 +127,19 @@ def test_route_components_match_union_find(spark, duck, sf001):
     want = {v: min(group) for group in members.values() for v in group}
     got = {r.airport: r.component for r in flights.airport_route_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_flight_table_is_partitioned_by_departure_airport_on_disk(spark, sf001):
+    from strata.session import run_folder
+    from strata.streaming.sinks import drain
+
+    folder = run_folder(spark, "flights_layout")
+    target = f"{folder}/flights"
+    drain(flights.start_flight_ingest(spark, sf001, target, f"{folder}/_checkpoint", quarantine=False))
+    paths = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(target).select("path").collect()]
+    data = [p for p in paths if p.endswith(".parquet")]
+    assert data and all("/batch_id=" in p and "/estDepartureAirport=" in p for p in data)
+    assert any("estDepartureAirport=__HIVE_DEFAULT_PARTITION__" in p for p in data)
+    table = flights.read_flight_table(spark, target)
+    assert table.filter(F.col("estDepartureAirport").isNull()).count() > 0
