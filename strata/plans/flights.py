@@ -14,6 +14,7 @@ table, so they count every message however late it arrived.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -235,8 +236,6 @@ def flight_record_upsert(spark: SparkSession, data_dir: str, split: dt.datetime
     and the second upserts into it (matched keys take the new row, new keys are
     inserted, nothing is deleted). A load whose keys still repeat is rejected.
     """
-    import uuid
-
     prepare(spark)
     decoded = decode_flights(read_table(spark, data_dir, "flight_messages"))
     cols = FLIGHT_COLUMNS + ["enqueued_time"]
