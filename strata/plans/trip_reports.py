@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import minutes_between, month_key
 from strata.operators.joins import bounded_broadcast
-from strata.operators.quality import valid_trips
-from strata.plans.trips import DEFAULT_AS_OF, DEFAULT_REGION, conformed_trips
+from strata.operators.quality import DEFAULT_FLOOR, valid_trips
+from strata.plans.trips import DEFAULT_AS_OF, DEFAULT_REGION, conformed_trips, holiday_dim
 from strata.schemas import BRONZE_COLUMNS
 from strata.sources.files import read_table
 
@@ -225,9 +225,6 @@ def holiday_trips_by_name(spark: SparkSession, data_dir: str, region: str = DEFA
     a star-schema query over the gold layer would. A holiday with no trips
     shows zero trips.
     """
-    from strata.operators.quality import DEFAULT_FLOOR
-    from strata.plans.trips import holiday_dim
-
     daily = (valid_trip_rows(spark, data_dir, as_of)
              .groupBy(F.date_format(PICKUP, "yyyy-MM-dd").alias("onlyDate"))
              .agg(F.count(F.lit(1)).alias("trips"), F.sum(money("fare_amount")).alias("fare"),

@@ -18,12 +18,20 @@ from pyspark.sql import functions as F
 from strata.functions.dates import iso_date, short_date
 from strata.operators.conform import conform_schema, union_all
 from strata.operators.joins import join_calendar, label_match
-from strata.operators.quality import DEFAULT_FLOOR, DEFAULT_LIMITS, filter_calendar, valid_trips
+from strata.operators.quality import (
+    DEFAULT_FLOOR,
+    DEFAULT_LIMITS,
+    filter_calendar,
+    first_failed_rule,
+    trip_rules,
+    valid_trips,
+)
 from strata.operators.publish import publish_tables, read_published
 from strata.operators.sinks import append_table, read_partitioned, write_new, write_per_source
 from strata.schemas import BRONZE_SCHEMA, SOURCE_COLUMN, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TABLES
 from strata.session import prepare, run_folder
 from strata.sources.files import read_table, select_files
+from strata.sources.raw_files import conform_files, list_files
 
 # Monthly files are selected by the years in their names.
 DEFAULT_KEYWORDS = tuple(str(y) for y in range(2015, 2025))
@@ -173,8 +181,6 @@ def bronze_file_inventory(spark: SparkSession, data_dir: str, bronze_root: str |
 
 def trip_quality_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per source file: rows, rows failing each gold rule (NULL fails), and fully valid rows."""
-    from strata.operators.quality import trip_rules
-
     rules = dict(trip_rules(as_of))
     names = {"passengers": "bad_passengers", "distance": "bad_distance", "amounts": "bad_amounts",
              "pickup_window": "bad_pickup", "pickup_order": "bad_order"}
@@ -193,8 +199,6 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, as_of: dt.datet
     rows plus ``reason``) as new folders under ``target_dir``; returns the
     quarantine read back.
     """
-    from strata.operators.quality import first_failed_rule
-
     folder = target_dir or run_folder(spark, "quarantine")
     tagged = conformed_trips(spark, data_dir).withColumn("reason", first_failed_rule(as_of))
     write_new(tagged.filter(F.col("reason").isNull()).drop("reason"), f"{folder}/clean")
@@ -227,8 +231,6 @@ def raw_files_to_bronze(spark: SparkSession, raw_root: str, bronze_root: str | N
     cast to the trip contract, ``file_name`` is the source file's base name,
     and the groups are unioned by name and stored one folder per source file.
     """
-    from strata.sources.raw_files import conform_files, list_files
-
     prepare(spark)
     root = bronze_root or run_folder(spark, "bronze")
     paths = list_files(spark, raw_root, keywords)
