@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import byte_bpe, chat_windows, licenses, main_text, pii, quality, secret_scan
+from strata.llm import byte_bpe, chat_windows, licenses, main_text, near_duplicates, pii, quality, secret_scan
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -65,6 +65,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                         "quality.word_distance")
 
 
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, one row per document."""
+    found = near_duplicates.with_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "duplicates.n_shingles", "duplicates.component_id", "duplicates.kept")
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names: fixed phrases, and all labels that the rules find."""
     found = licenses.with_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
