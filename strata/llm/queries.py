@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import byte_bpe, chat_windows, licenses, main_text, near_duplicates, pii, quality, secret_scan
+from strata.llm import byte_bpe, chat_windows, licenses, main_text, near_duplicates, pii, quality, repeats, secret_scan
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # Texts can be long: smaller batches keep the memory of Python workers low.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -65,6 +67,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                         "quality.word_distance")
 
 
+def unique_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without long strings that occurred before."""
+    found = repeats.without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans",
+                        F.sha2("unique.kept", 256).alias("kept_sha256"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, one row per document."""
     found = near_duplicates.with_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))

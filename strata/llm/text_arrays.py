@@ -1,7 +1,7 @@
 """Whole Arrow batches of text as NumPy arrays: words, their hashes and per-text sums.
 
 Operators that scan every word of a corpus work on the UTF-8 bytes of a batch at once instead
-of on Python strings. A batch is handled in blocks of a few megabytes, so memory stays bounded
+of on Python strings. A batch is handled in blocks of a few hundred kilobytes, so memory stays bounded
 by the longest single text.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -107,7 +107,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums from which the hash of any byte range follows (see ``range_hashes``)."""
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(20, int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
