@@ -159,6 +159,7 @@ def _roots(links: DataFrame) -> DataFrame:
 
 def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``set_id, group, component_id`` of every distinct shingle set; see ``with_groups``."""
+    ta.use_small_batches(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "near_duplicates")
     described = docs.select(F.col(id_col).alias("id"), _sketch(text_col).alias("s")).where("s.n_shingles > 0")
     sets = _save(described.groupBy("s.set_id").agg(F.min("id").alias("id"), F.first("s.sketch").alias("sketch")),

@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import byte_bpe, chat_windows, licenses, main_text, near_duplicates, pii, quality, repeats, secret_scan
+from strata.llm import byte_bpe, chat_windows, decontaminate, licenses, main_text, near_duplicates, pii, quality, repeats, secret_scan
+from strata.llm.text_arrays import use_small_batches
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    # Texts can be long: smaller batches keep the memory of Python workers low.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table of the folder."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -48,7 +49,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return main_text.with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -61,7 +62,7 @@ def secret_findings(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, its distances and its verdict."""
-    found = quality.with_quality(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    found = quality.with_quality(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return found.select("doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
                         "quality.n_repeat_words", "quality.base_failed", "quality.kept", "quality.character_distance",
                         "quality.word_distance")
@@ -69,20 +70,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without long strings that occurred before."""
-    found = repeats.without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = repeats.without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans",
                         F.sha2("unique.kept", 256).alias("kept_sha256"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, one row per document."""
-    found = near_duplicates.with_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = near_duplicates.with_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "duplicates.n_shingles", "duplicates.component_id", "duplicates.kept")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item whose passage it holds."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontaminate.with_leaks(docs.select("doc_id", "text"), benchmark)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names: fixed phrases, and all labels that the rules find."""
-    found = licenses.with_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = licenses.with_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     phrases = F.filter("licenses.detections", lambda d: d.kind == "phrase")
     labels = lambda detections: F.array_join(F.array_sort(F.array_distinct(detections.label)), ",")
     return found.withColumn("phrases", phrases).select(
@@ -95,7 +103,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and the places of all spans."""
-    found = pii.with_pii_spans(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = pii.with_pii_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = ("email", "ip", "card", "phone")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("pii", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -107,7 +115,7 @@ def document_pii(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
     name = TOKENIZER_FILE
-    tokens = byte_bpe.with_token_ids(_table(spark, data_dir, "documents").select("doc_id", "text"),
+    tokens = byte_bpe.with_token_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"),
                                      os.path.join(os.environ["TOKENIZER_DIR"], name))
 
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")

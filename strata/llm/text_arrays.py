@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 19
 
@@ -34,6 +35,11 @@ class Texts:
         return len(self.offsets) - 1
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send fewer texts to Python at once: they can be long, and workers hold a whole batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 class Words(NamedTuple):
     """The words of a block in order: the text each belongs to and its byte range."""
 
