@@ -5,8 +5,9 @@ sketch. Inverted lists of the retained values bring overlapping documents togeth
 of a pair's union estimates its similarity, and the full shingle sets confirm every link.
 
 Documents with equal shingle sets are handled as one. In a list, each document is first paired
-with the smallest one only, which joins large groups of copies with one pair per document. What
-remains are pairs of a list that lie in different groups.
+with the most typical one only: the one whose values most others share, such as the original
+that the rest were edited from. That joins large groups of copies with one pair per document.
+What remains are pairs of a list that lie in different groups.
 """
 
 from __future__ import annotations
@@ -119,19 +120,21 @@ def _estimate(left: Column, right: Column) -> Column:
 
 
 def _inverted_lists(sets: DataFrame) -> DataFrame:
-    """``set_id, value, leader``: the rarest retained values of each set, as far as other sets hold them.
+    """``set_id, value, score``: the rarest retained values of each set, as far as other sets hold them.
+
+    The score tells how typical the set is: how often its retained values occur altogether.
 
     Similar sets share at least ``MIN_SHARED`` retained values (or their share of a smaller
     sketch), so leaving out one value less than that, the most frequent ones, still leaves every
     similar pair a common list. Values of passages that countless documents quote go this way.
     """
     values = sets.select("set_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("n"), F.min("set_id").alias("leader")).where("n > 1")
+    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     found = values.join(shared, "value").groupBy("set_id", "size").agg(
-        F.array_sort(F.collect_list(F.struct("n", "value", "leader"))).alias("lists"))
+        F.array_sort(F.collect_list(F.struct("n", "value"))).alias("lists"), F.sum("n").alias("score"))
     skipped = F.least(F.lit(MIN_SHARED), F.ceil(F.col("size") * MIN_SIMILARITY_PERCENT / 100)) - 1
     kept = F.slice("lists", 1, F.greatest(F.size("lists") - skipped, F.lit(0)).cast("int"))
-    return found.select("set_id", F.explode(kept).alias("l")).select("set_id", "l.value", "l.leader")
+    return found.select("set_id", "score", F.explode(kept).alias("l")).select("set_id", "l.value", "score")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,7 +172,9 @@ def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
                         F.col(text_col).alias("text"))
     lists = _save(_inverted_lists(sets), f"{folder}/lists")
 
-    first = lists.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+    leaders = lists.groupBy("value").agg(F.max(F.struct("score", "set_id")).alias("leader"))
+    first = lists.join(leaders, "value").where("set_id != leader.set_id").select(
+        F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).distinct()
     links = _save(_confirmed(first, sets, texts), f"{folder}/first_links")
     placed = lists.join(_roots(links), "set_id", "left").select("value", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
