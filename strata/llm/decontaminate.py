@@ -106,13 +106,16 @@ def _passages(text: np.ndarray, hashes: np.ndarray, terms: np.ndarray) -> tuple[
     found, term = _lookup(terms, hashes)
     begin = np.searchsorted(text, text[found])
     stride = (found - begin) // STRIDE_WORDS
-    # Every word is in the passage that starts at its stride and in the one before.
-    passage = np.concatenate([stride, np.maximum(stride - 1, 0)])
-    key = np.stack([np.tile(text[found], 2), passage, np.tile(term, 2)])
-    key = np.unique(key, axis=1) if key.size else key
-    new = np.ones(key.shape[1], bool)
-    new[1:] = (key[0, 1:] != key[0, :-1]) | (key[1, 1:] != key[1, :-1])
-    return np.cumsum(new) - 1, key[2], key[0, new], key[1, new] * STRIDE_WORDS
+    # Every word is in the passage that starts at its stride and in the one before. Sorted numbers
+    # of text, passage and term give the distinct terms of each passage.
+    n_strides = int(stride.max()) + 1 if len(stride) else 1
+    passage = text[found] * n_strides + stride
+    before = passage[stride > 0] - 1
+    pairs = np.sort(np.concatenate([passage * len(terms) + term, before * len(terms) + term[stride > 0]]))
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]]
+    passage, term = pairs // len(terms), pairs % len(terms)
+    new = np.append(True, passage[1:] != passage[:-1])[:len(passage)]
+    return np.cumsum(new) - 1, term, passage[new] // n_strides, passage[new] % n_strides * STRIDE_WORDS
 
 
 def _project(row: np.ndarray, term: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -213,6 +216,9 @@ def _search(model: Model, texts: ta.Texts) -> Iterator[tuple[int, int, float, fl
         item, at = model.items[i], edges[owner[passage]] + first[passage]
         low = max(edges[owner[passage]], at - len(item.words))
         words = hashes[low:min(edges[owner[passage] + 1], at + 2 * STRIDE_WORDS + len(item.words))].tolist()
+        present = set(words)
+        if sum(word in present for word in item.words) < MIN_COMMON_WITH_ANSWER * len(item.words):
+            continue  # no order of these words can be long enough
         common = common_subsequence(item.words, words) / len(item.words)
         answer = item.words[item.answer:] or item.words
         if common >= MIN_COMMON or common >= MIN_COMMON_WITH_ANSWER and (
