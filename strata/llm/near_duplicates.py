@@ -119,6 +119,17 @@ def _estimate(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(union, left), right)) / F.size(union)
 
 
+def _shortened(sketch: str) -> Column:
+    """The low bits of the retained values: enough to count what two sketches share, in a quarter of the space."""
+    return F.transform(sketch, lambda v: v.bitwiseAND(F.lit(32767)).cast("smallint")).alias("short")
+
+
+def _may_be_similar(left: Column, right: Column) -> Column:
+    """Whether two shortened sketches share what similar sets do; two less may be hidden by equal low bits."""
+    least = F.least(F.size(left), F.size(right)) * MIN_SIMILARITY_PERCENT / 100
+    return F.size(F.array_intersect(left, right)) >= F.least(F.lit(MIN_SHARED), least) - 2
+
+
 def _inverted_lists(sets: DataFrame) -> DataFrame:
     """``set_id, value, score``: the rarest retained values of each set, as far as other sets hold them.
 
@@ -178,9 +189,12 @@ def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     links = _save(_confirmed(first, sets, texts), f"{folder}/first_links")
     placed = lists.join(_roots(links), "set_id", "left").select("value", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    mixed = placed.join(mixed, "value", "left_semi")
-    left, right = (mixed.select("value", F.col("set_id").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    rest = left.join(right, "value").where("a < b AND root_a != root_b").select("a", "b").distinct()
+    mixed = placed.join(mixed, "value", "left_semi").join(sets.select("set_id", _shortened("sketch")), "set_id")
+    left, right = (mixed.select("value", F.col("set_id").alias(x), F.col("root").alias(f"root_{x}"),
+                                F.col("short").alias(f"short_{x}")) for x in "ab")
+    overlapping = left.join(right, (left["value"] == right["value"]) & F.expr("a < b AND root_a != root_b")
+                            & _may_be_similar(F.col("short_a"), F.col("short_b")))
+    rest = overlapping.select("a", "b").distinct()
     more = _save(_confirmed(rest.join(first, ["a", "b"], "left_anti"), sets, texts), f"{folder}/more_links")
 
     groups = sets.join(_roots(links.union(more)), "set_id", "left").select(
