@@ -96,5 +96,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         if i % CHECK_EVERY == 0:
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             if delta is not None and delta < tol:
-                break
-    return ranks.select("vertex", "rank")
+                return ranks.select("vertex", "rank")
+    raise RuntimeError("pagerank did not converge")

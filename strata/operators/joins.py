@@ -1,30 +1,13 @@
-"""Joins with a checked broadcast side, calendar and lookup enrichment."""
+"""Calendar and lookup enrichment.
+
+No join carries a hint: Spark broadcasts a side from its measured bytes and shuffles otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the table size. Larger inputs are returned unmarked and Spark falls back to
-    a shuffled join (adaptive execution may still pick a broadcast at run time
-    from measured sizes). Use it for lookup tables read from storage; for a
-    side that is itself an aggregate of a large table, join plainly and let
-    adaptive execution decide from the measured shuffle size, so the aggregate
-    is not computed twice.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_calendar(fact: DataFrame, calendar: DataFrame, ts_col: str, region: str,
                   region_col: str = "countryOrRegion", date_col: str = "date",
                   unique_days: bool = False, marker: str = "_calendar_day") -> DataFrame:
@@ -38,7 +21,6 @@ def join_calendar(fact: DataFrame, calendar: DataFrame, ts_col: str, region: str
     days = calendar.filter(F.col(region_col) == F.lit(region)).select(F.to_date(date_col).alias(marker))
     if unique_days:
         days = days.distinct()
-    days = bounded_broadcast(days)
     keyed = fact.withColumn("_fact_day", F.to_date(ts_col))
     joined = keyed.join(days, keyed["_fact_day"] == days[marker], "left")
     return joined.drop("_fact_day")
@@ -58,6 +40,5 @@ def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str,
     trusted unique, so each fact row matches at most one label row.
     """
     picked = table.select(F.col(table_key).alias("_lk"), *[F.col(c).alias(o) for c, o in columns.items()])
-    picked = bounded_broadcast(picked)
     out = df.join(picked, df[key] == picked["_lk"], "left").drop("_lk")
     return out

@@ -2,8 +2,9 @@
 
 Spark has no multi-table transaction. A publish writes every table of a run
 under ``<root>/runs/<run id>/<table>`` into new folders, and records the run
-in ``<root>/published`` only after all of them are written. Readers resolve
-the newest published run once and read every table from it, so they see
+in ``<root>/published`` only after all of them are written. The record lists
+the run that holds each table: tables that a run does not build are carried
+over from the one before. Readers resolve the newest record, so they see
 either all previous tables or all new ones. Earlier runs are left in place;
 retention is an operations decision.
 """
@@ -43,8 +44,12 @@ def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, Callable
     failed = [e for e in errors if e is not None]
     if failed:
         raise failed[0]
-    marker = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc))], "run_id string, published_at timestamp")
-    marker.write.mode("append").parquet(f"{root}/published")
+    held_by = {**published_tables(spark, root), **dict.fromkeys(tables, run)}
+    now = dt.datetime.now(dt.timezone.utc)
+    record = spark.createDataFrame([(run, now, name, holder) for name, holder in held_by.items()],
+                                   "run_id string, published_at timestamp, table_name string, held_by string")
+    # One file, so that the whole record appears at once.
+    record.coalesce(1).write.mode("append").parquet(f"{root}/published")
     return run
 
 
@@ -63,12 +68,21 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
-def read_published(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
-    """Read table ``name`` from the newest published run (or a given one)."""
+def published_tables(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, str]:
+    """Each table readable as of a published run (by default the newest), with the run that holds it."""
     run = run_id or current_run(spark, root)
     if run is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(table_path(root, run, name))
+        return {}
+    record = spark.read.parquet(f"{root}/published").filter(F.col("run_id") == run)
+    return {r.table_name: r.held_by for r in record.select("table_name", "held_by").collect()}
+
+
+def read_published(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
+    """Read table ``name`` from the newest published run (or a given one)."""
+    held_by = published_tables(spark, root, run_id)
+    if name not in held_by:
+        raise FileNotFoundError(f"no table {name} published under {root}")
+    return spark.read.parquet(table_path(root, held_by[name], name))
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Gold quality rules for trips: caps, time window and ordering.
 
 A rule passes only when its comparison is true; a NULL in a tested column
-fails it. Rules are plain column expressions, so Spark pushes the
-comparisons against literals into the Parquet scan.
+fails it. Filters use the plain comparisons, which Spark pushes into the
+Parquet scan; where a rule is reported or negated, NULL is made false first.
 """
 
 from __future__ import annotations
@@ -39,23 +39,23 @@ def _passes(cond: Column) -> Column:
 
 def cap_rule(limits: Mapping[str, float]) -> Column:
     """All listed columns are at most their limit (NULL fails)."""
-    return reduce(lambda a, b: a & b, [_passes(F.col(c) <= F.lit(v)) for c, v in limits.items()])
+    return reduce(lambda a, b: a & b, [F.col(c) <= F.lit(v) for c, v in limits.items()])
 
 
 def window_rule(start: str, floor: dt.datetime, as_of: dt.datetime) -> Column:
     """``floor <= start < as_of`` (NULL fails)."""
     c = F.col(start)
-    return _passes((c >= ts_lit(floor)) & (c < ts_lit(as_of)))
+    return (c >= ts_lit(floor)) & (c < ts_lit(as_of))
 
 
 def order_rule(start: str, end: str) -> Column:
     """``start < end`` (NULL fails)."""
-    return _passes(F.col(start) < F.col(end))
+    return F.col(start) < F.col(end)
 
 
-def trip_rules(as_of: dt.datetime, floor: dt.datetime = DEFAULT_FLOOR,
+def _comparisons(as_of: dt.datetime, floor: dt.datetime = DEFAULT_FLOOR,
                limits: Mapping[str, float] = DEFAULT_LIMITS) -> list[tuple[str, Column]]:
-    """The gold trip rules, in the order a rejected row reports them."""
+    """The gold trip rules as plain comparisons, in the order a rejected row reports them."""
     amounts = {c: limits[c] for c in AMOUNT_COLUMNS if c in limits}
     return [
         ("passengers", cap_rule({"passenger_count": limits["passenger_count"]})),
@@ -66,6 +66,12 @@ def trip_rules(as_of: dt.datetime, floor: dt.datetime = DEFAULT_FLOOR,
     ]
 
 
+def trip_rules(as_of: dt.datetime, floor: dt.datetime = DEFAULT_FLOOR,
+               limits: Mapping[str, float] = DEFAULT_LIMITS) -> list[tuple[str, Column]]:
+    """The gold trip rules, each true or false for every row."""
+    return [(name, _passes(rule)) for name, rule in _comparisons(as_of, floor, limits)]
+
+
 def filter_upper_bounds(df: DataFrame, limits: Mapping[str, float] = DEFAULT_LIMITS) -> DataFrame:
     """Keep rows whose capped columns are all at most their limits."""
     return df.filter(cap_rule(limits))
@@ -80,7 +86,7 @@ def filter_valid_interval(df: DataFrame, start: str, end: str, floor: dt.datetim
 def valid_trips(df: DataFrame, as_of: dt.datetime, floor: dt.datetime = DEFAULT_FLOOR,
                 limits: Mapping[str, float] = DEFAULT_LIMITS) -> DataFrame:
     """Rows passing every gold rule; repeated rows stay."""
-    rules = [r for _, r in trip_rules(as_of, floor, limits)]
+    rules = [r for _, r in _comparisons(as_of, floor, limits)]
     return df.filter(reduce(lambda a, b: a & b, rules))
 
 

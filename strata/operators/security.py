@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 
 USER_COL = "SalesEmailId"
 KEY_COL = "CountryCode"
@@ -34,7 +33,7 @@ def filter_by_entitlement(df: DataFrame, grants: DataFrame, principal: str, key:
     check, so the protected table is filtered in place without a shuffle even
     when one key holds most of its rows.
     """
-    keys = bounded_broadcast(principal_keys(grants, principal, user_col, grant_key, casefold))
+    keys = principal_keys(grants, principal, user_col, grant_key, casefold)
     return df.join(keys, df[key] == keys["_granted"], "left_semi")
 
 
@@ -42,7 +41,6 @@ def join_entitlements(df: DataFrame, grants: DataFrame, key: str = KEY_COL,
                       grant_cols: tuple[str, ...] = ("SalesRep", USER_COL)) -> DataFrame:
     """Pair each row with every grant on its key (NULL keys pair with nothing)."""
     g = grants.filter(F.col(KEY_COL).isNotNull()).select(F.col(KEY_COL).alias("_gk"), *grant_cols)
-    g = bounded_broadcast(g)
     return df.join(g, df[key] == g["_gk"], "inner").select(*df.columns, *grant_cols)
 
 

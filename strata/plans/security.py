@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.operators.security import (
     KEY_COL,
@@ -41,13 +42,14 @@ def _suffix() -> str:
 def insert_typed(spark: SparkSession, df: DataFrame, name: str, ddl: str, path: str) -> None:
     """Create (or drop and recreate) a typed table and insert ``df`` by column name.
 
-    Values are cast to the declared types on insert; CHAR and VARCHAR widths
-    are enforced, so an over-long value fails the load.
+    Dates and numbers given as text are cast to the declared types, and one
+    that cannot be cast fails the load. So does text over its CHAR or VARCHAR width.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
     view = f"_insert_src_{_suffix()}"
-    df.createOrReplaceTempView(view)
+    types = {f.name: f.dataType for f in spark.table(name).schema if not isinstance(f.dataType, StringType)}
+    df.select(*(F.col(c).cast(types[c]) if c in types else F.col(c) for c in df.columns)).createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {view}")
     finally:

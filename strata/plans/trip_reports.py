@@ -2,7 +2,7 @@
 
 Every report aggregates the trip rows first -- Spark combines map-side, so a
 hot pickup zone never lands whole in one task -- and only then joins the
-small zone or payment lookups, which are broadcast after a size check.
+small zone or payment lookups.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import minutes_between, month_key
-from strata.operators.joins import bounded_broadcast
 from strata.operators.quality import DEFAULT_FLOOR, valid_trips
 from strata.plans.trips import DEFAULT_AS_OF, DEFAULT_REGION, conformed_trips, holiday_dim
 from strata.schemas import BRONZE_COLUMNS
@@ -36,10 +35,10 @@ def money(col: str) -> Column:
 
 
 def zone_attributes(spark: SparkSession, data_dir: str, key: str, columns: dict[str, str]) -> DataFrame:
-    """Zone lookup keyed by ``key`` with renamed attribute columns, broadcast when small."""
+    """Zone lookup keyed by ``key`` with renamed attribute columns."""
     zones = read_table(spark, data_dir, "taxi_zones")
     picked = zones.select(F.col("LocationID").alias(key), *[F.col(c).alias(o) for c, o in columns.items()])
-    return bounded_broadcast(picked)
+    return picked
 
 
 def trips_by_zone_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +62,10 @@ def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("trips"),
                     F.sum(money("tip_amount")).cast("decimal(28,2)").alias("tips")))
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy("month"))
-    labels = bounded_broadcast(read_table(spark, data_dir, "payment_codes")
-                               .select(F.col("Payment_code").alias("_code"), F.col("Payment_type").alias("_label")))
+    labels = read_table(spark, data_dir, "payment_codes").select(
+        F.col("Payment_code").alias("_code"), F.col("Payment_type").alias("_label"))
     out = monthly.join(labels, monthly["payment_type"] == labels["_code"], "left")
-    return out.select("month", "payment_type", F.col("_label").alias("Payment_type"), "trips",
+    return out.select("month", "payment_type", F.col("_label").alias("payment_label"), "trips",
                       share.cast("double").alias("share"), "tips")
 
 
@@ -170,7 +169,7 @@ def holiday_uplift_by_zone(spark: SparkSession, data_dir: str, region: str = DEF
              .agg(F.count(F.lit(1)).alias("n")))
     days = (read_table(spark, data_dir, "holidays").filter(F.col("countryOrRegion") == F.lit(region))
             .select(F.to_date("date").alias("day")).distinct().withColumn("_hol", F.lit(True)))
-    tagged = daily.join(bounded_broadcast(days), "day", "left")
+    tagged = daily.join(days, "day", "left")
     hol = F.col("_hol").isNotNull()
     out = tagged.groupBy("PULocationID").agg(
         F.sum(F.when(hol, F.col("n")).otherwise(0)).cast("bigint").alias("holiday_trips"),
@@ -206,14 +205,14 @@ def approx_fare_quantiles_by_zone(spark: SparkSession, data_dir: str, accuracy:
 def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of valid trips within each pickup borough.
 
-    Every stratum uses the same ``fraction``, so each row is kept
-    independently with that probability (a per-row ``rand(seed)`` test, which
-    needs no per-borough fraction table and no shuffle). The same seed and
-    input give the same sample.
+    Every stratum uses the same ``fraction``, so each row is kept independently with that
+    probability. A hash of the seed, the data file and the row's number in it decides at the
+    scan, so the same seed and files give the same sample however the files are split.
     """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    rows = conformed_trips(spark, data_dir, where=draw < F.lit(int(fraction * (1 << 32))))
     zones = zone_attributes(spark, data_dir, "PULocationID", {"Borough": "Borough"})
-    rows = valid_trip_rows(spark, data_dir).join(zones, "PULocationID", "left").select(*BRONZE_COLUMNS, "Borough")
-    return rows.filter(F.rand(seed) < F.lit(fraction))
+    return valid_trips(rows, DEFAULT_AS_OF).join(zones, "PULocationID", "left").select(*BRONZE_COLUMNS, "Borough")
 
 
 def holiday_trips_by_name(spark: SparkSession, data_dir: str, region: str = DEFAULT_REGION,

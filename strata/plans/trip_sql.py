@@ -131,7 +131,7 @@ PAYMENT_MIX_MONTHLY_SQL = "WITH " + VALID_TRIPS + """,
 m AS (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, payment_type, count(*) AS trips,
              CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS tips
       FROM valid GROUP BY 1, 2)
-SELECT m.month, m.payment_type, p.Payment_type AS Payment_type, m.trips,
+SELECT m.month, m.payment_type, p.Payment_type AS payment_label, m.trips,
        m.trips / sum(m.trips) OVER (PARTITION BY m.month) AS share, m.tips
 FROM m LEFT JOIN payment_codes p ON m.payment_type = p.Payment_code"""
 

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import iso_date, short_date
@@ -42,13 +42,14 @@ DEFAULT_REGION = "United States"
 
 
 def conformed_trips(spark: SparkSession, data_dir: str, keywords: Iterable[str] = DEFAULT_KEYWORDS,
-                    tables: Sequence[str] = TRIP_TABLES, files: Sequence[str] | None = None) -> DataFrame:
+                    tables: Sequence[str] = TRIP_TABLES, files: Sequence[str] | None = None,
+                    where: Column | None = None) -> DataFrame:
     """Rows of the selected files of every layout, conformed, with ``file_name``.
 
     Selection is a keyword test on the file name (or, with ``files``, an
     exact list of names; with neither, every file), pushed into each scan.
     Each layout is cast to the contract on its own, then the layouts are
-    unioned by name. One output row per input row read.
+    unioned by name. One output row per input row read; ``where`` filters them at the scan.
     """
     prepare(spark)
     words = list(keywords)
@@ -59,6 +60,8 @@ def conformed_trips(spark: SparkSession, data_dir: str, keywords: Iterable[str]
             raw = raw.filter(F.col(SOURCE_COLUMN).isin(list(files)))
         elif words:
             raw = select_files(raw, words)
+        if where is not None:
+            raw = raw.filter(where)
         parts.append(conform_schema(raw, TRIP_SCHEMA, keep=[SOURCE_COLUMN]))
     return union_all(parts)
 

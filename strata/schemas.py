@@ -124,7 +124,7 @@ PEOPLE_SCHEMA = T.StructType([
 # Declared warehouse tables of the sales sample (Spark DDL).
 SALES_DDL = ("CountryCode CHAR(2), SalesDate DATE, ProductID INT, QuantitySold INT, "
              "Revenue DECIMAL(10,2)")
-TARGETS_DDL = ("CountryCode VARCHAR(2), SalesDate DATE, ProductID INT, QuantitySold INT, "
+TARGETS_DDL = ("CountryCode CHAR(2), SalesDate DATE, ProductID INT, QuantitySold INT, "
                "Revenue DECIMAL(18,2), Target DECIMAL(18,2), Achievement DECIMAL(18,2)")
 GRANTS_DDL = "SalesRep VARCHAR(100), SalesEmailId VARCHAR(100), CountryCode CHAR(2)"
 # The people schema as DDL, for parsing single lines with the CSV parser.

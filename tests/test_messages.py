@@ -18,15 +18,15 @@ def _bodies(spark, texts):
 def test_permissive_flight_decoding(spark):
     # Made-up flight messages, including a truncated body and a wrongly cased key.
     texts = [
-        '{"icao24": "abc123", "firstSeen": 1689789634, "firstSeen_time": "2023-07-19 23:30:34", "extra": 1, '
-        '"estArrivalAirportHorizDistance": 3000000000, "callsign": "ARE4015 "}',
-        '{"icao24": "abc123", "firstSeen": 16897',
+        '{"icao24": "abc123", "firstSeen": 1735700645, "firstSeen_time": "2025-01-01 08:34:05", "extra": 1, '
+        '"estArrivalAirportHorizDistance": 3000000000, "callsign": "ZZQ77   "}',
+        '{"icao24": "abc123", "firstSeen": 17357',
         '{"icao24": "def456", "lastSeen_Time": "2023-07-19 23:53:10", "lastSeen": 1689790990}',
     ]
     rows = decode_json(_bodies(spark, texts), "body", FLIGHT_SCHEMA).collect()
-    assert rows[0].icao24 == "abc123" and rows[0].firstSeen == 1689789634
-    assert rows[0].firstSeen_time == dt.datetime(2023, 7, 19, 23, 30, 34)
-    assert rows[0].estArrivalAirportHorizDistance is None and rows[0].callsign == "ARE4015 "
+    assert rows[0].icao24 == "abc123" and rows[0].firstSeen == 1735700645
+    assert rows[0].firstSeen_time == dt.datetime(2025, 1, 1, 8, 34, 5)
+    assert rows[0].estArrivalAirportHorizDistance is None and rows[0].callsign == "ZZQ77   "
     assert all(v is None for v in rows[1])
     assert rows[2].lastseen_time is None and rows[2].lastSeen == 1689790990
     valid = [r.v for r in _bodies(spark, texts).select(is_valid_json(F.col("body").cast("string")).alias("v")).collect()]

@@ -194,7 +194,7 @@ def test_typed_insert_casts_text_dates(spark, tmp_path):
     from strata.plans.security import insert_typed
     df = spark.createDataFrame([("US", "2024-02-27", 101, 50, "2500.00")],
                                "CountryCode string, SalesDate string, ProductID int, QuantitySold int, Revenue string")
-    insert_typed(spark, df.select("CountryCode", F.col("SalesDate").cast("date").alias("SalesDate"), "ProductID",
+    insert_typed(spark, df.select("CountryCode", "SalesDate", "ProductID",
                                   "QuantitySold", F.col("Revenue").cast("decimal(10,2)").alias("Revenue")),
                  "sales_typed_test", "CountryCode CHAR(2), SalesDate DATE, ProductID INT, QuantitySold INT, "
                  "Revenue DECIMAL(10,2)", str(tmp_path / "s"))

@@ -14,7 +14,8 @@ def plan_of(df, capsys):
 
 def test_fact_plan_pushes_file_selection_and_broadcasts_calendar(spark, sf001, capsys):
     plan = plan_of(trips.holiday_trip_summary(spark, sf001), capsys)
-    assert "PushedFilters: [Or(Or(" in plan and "StringContains(file_name" in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("StringContains(file_name" in line and "LessThanOrEqual(fare_amount,500.0)" in line for line in pushed)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "partial_count" in plan
 

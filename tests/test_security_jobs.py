@@ -77,36 +77,27 @@ def test_over_long_value_fails_typed_load(spark, tmp_path):
 
 
 def _sample_warehouse(spark):
-    """The small sample warehouse: two lines per country on one day, and per-rep grants.
-
-    The e-mail addresses are made up for the test.
-    """
+    """Six target lines of four countries, and grants for three people, all made up for the test."""
     import datetime as dt
     from decimal import Decimal as D
 
-    day = dt.date(2024, 2, 27)
-    lines = [("US", 101, 50, "2500", "3000", "0.83"), ("US", 102, 30, "1800", "2000", "0.90"),
-             ("CA", 101, 20, "1000", "1200", "0.83"), ("CA", 103, 15, "750", "900", "0.83"),
-             ("UK", 102, 25, "1500", "1800", "0.83"), ("UK", 104, 10, "500", "600", "0.83"),
-             ("DE", 101, 40, "2000", "2400", "0.83"), ("DE", 103, 18, "900", "1080", "0.83"),
-             ("FR", 102, 22, "1320", "1600", "0.83"), ("FR", 105, 12, "720", "900", "0.80")]
+    lines = [("NO", 7, 11, "110.50", "200"), ("NO", 8, 3, "39.50", "40"), ("PT", 7, 1, "10", "15"), ("JP", 9, 60, "900", "850"),
+             ("JP", 7, 2, "20", "30"), ("KE", 8, 5, "65", "70")]
     targets = spark.createDataFrame(
-        [(c, day, p, q, D(r), D(t), D(a)) for c, p, q, r, t, a in lines],
+        [(c, dt.date(2025, 5, p), p, q, D(r), D(t), None) for c, p, q, r, t in lines],
         "CountryCode string, SalesDate date, ProductID int, QuantitySold int, Revenue decimal(18,2), "
         "Target decimal(18,2), Achievement decimal(18,2)")
     grants = spark.createDataFrame(
-        [("Rep One", "rep.one@sample.example", "US"), ("Rep Two", "rep.two@sample.example", "CA"),
-         ("Admin", "admin@sample.example", "UK"), ("Admin", "admin@sample.example", "US"),
-         ("Admin", "admin@sample.example", "CA"), ("Admin", "admin@sample.example", "IN")],
+        [("Ola", "ola@shop.example", "NO"), ("Rui", "rui@shop.example", "PT"), ("Rui", "rui@shop.example", "JP"),
+         ("Eve", "eve@shop.example", "XX")],
         "SalesRep string, SalesEmailId string, CountryCode string")
     return targets, grants
 
 
 @pytest.mark.parametrize("principal,rows,revenue,target", [
-    ("rep.one@sample.example", 2, 4300, 5000),
-    ("rep.two@sample.example", 2, 1750, 2100),
-    ("admin@sample.example", 6, 8050, 9500),
-    ("nobody@sample.example", 0, None, None),
+    ("ola@shop.example", 2, 150, 240),
+    ("rui@shop.example", 3, 930, 895),
+    ("eve@shop.example", 0, None, None),
 ])
 def test_sample_visibility_table(spark, principal, rows, revenue, target):
     from strata.operators.security import apply_row_policies
@@ -122,9 +113,9 @@ def test_sample_policy_switched_off_shows_everything(spark):
     from strata.operators.security import apply_row_policies
     targets, grants = _sample_warehouse(spark)
     view = apply_row_policies(spark, {"sample_targets_open": (targets, "CountryCode")}, grants,
-                              "nobody@sample.example", enabled=False)[0]
+                              "eve@shop.example", enabled=False)[0]
     got = spark.sql(f"SELECT count(*) AS n, sum(Revenue) AS r, sum(Target) AS t FROM {view}").first()
-    assert (got.n, float(got.r), float(got.t)) == (10, 12990.0, 15480.0)
+    assert (got.n, float(got.r), float(got.t)) == (6, 1145.0, 1205.0)
 
 
 def test_column_predicate_matches_semi_join(spark):
