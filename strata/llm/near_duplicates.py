@@ -7,7 +7,9 @@ of a pair's union estimates its similarity, and the full shingle sets confirm ev
 Documents with equal shingle sets are handled as one. In a list, each document is first paired
 with the most typical one only: the one whose values most others share, such as the original
 that the rest were edited from. That joins large groups of copies with one pair per document.
-What remains are pairs of a list that lie in different groups.
+Sets that still share a list with another group are compared by their rarest shingles. Similar
+sets have most shingles in common, so the rare end of both must meet. Copies with too many edits
+of their own meet nobody there, however large the group that they were copied from.
 """
 
 from __future__ import annotations
@@ -88,6 +90,14 @@ def _identify(texts: pa.Array) -> pa.Array:
     return _describe(texts, with_sketch=False)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _shingle_set(texts: pa.Array) -> pa.Array:
+    """The distinct shingles of each text."""
+    parts = [pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()),
+                                      pa.array(shingles.view(np.int64))) for n, owner, shingles in _shingles(texts)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(BooleanType())
 def _are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts reach the similarity."""
@@ -119,15 +129,11 @@ def _estimate(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(union, left), right)) / F.size(union)
 
 
-def _shortened(sketch: str) -> Column:
-    """The low bits of the retained values: enough to count what two sketches share, in a quarter of the space."""
-    return F.transform(sketch, lambda v: v.bitwiseAND(F.lit(32767)).cast("smallint")).alias("short")
-
-
-def _may_be_similar(left: Column, right: Column) -> Column:
-    """Whether two shortened sketches share what similar sets do; two less may be hidden by equal low bits."""
-    least = F.least(F.size(left), F.size(right)) * MIN_SIMILARITY_PERCENT / 100
-    return F.size(F.array_intersect(left, right)) >= F.least(F.lit(MIN_SHARED), least) - 2
+def _rare_first(values: DataFrame) -> DataFrame:
+    """Per set, the values that other sets hold too: ``lists`` of ``n, value`` from the rarest on, and their sum."""
+    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    return values.join(shared, "value").groupBy(*(c for c in values.columns if c != "value")).agg(
+        F.array_sort(F.collect_set(F.struct("n", "value"))).alias("lists"), F.sum("n").alias("score"))
 
 
 def _inverted_lists(sets: DataFrame) -> DataFrame:
@@ -140,14 +146,44 @@ def _inverted_lists(sets: DataFrame) -> DataFrame:
     similar pair a common list. Values of passages that countless documents quote go this way.
     """
     values = sets.select("set_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    found = values.join(shared, "value").groupBy("set_id", "size").agg(
-        F.array_sort(F.collect_list(F.struct("n", "value"))).alias("lists"), F.sum("n").alias("score"))
+    found = _rare_first(values)
     skipped = F.least(F.lit(MIN_SHARED), F.ceil(F.col("size") * MIN_SIMILARITY_PERCENT / 100)) - 1
     kept = F.slice("lists", 1, F.greatest(F.size("lists") - skipped, F.lit(0)).cast("int"))
     return found.select("set_id", "score", F.explode(kept).alias("l")).select("set_id", "l.value", "score")
 
 
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """``value, set_id, root, size, rest``: the rarest shingles of each set, as far as other sets hold them.
+
+    ``rest`` counts the set's shared shingles from this one on. A pair whose first common shingle
+    this is has at most that many in common, so a set needs no shingle with too small a rest.
+    """
+    values = texts.select("set_id", "root", _shingle_set("text").alias("shingles")).select(
+        "set_id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
+    ranked = _rare_first(values).select("set_id", "root", "size", F.size("lists").alias("shared"),
+                                        F.posexplode("lists").alias("at", "l"))
+    return ranked.select("l.value", "set_id", "root", "size", (F.col("shared") - F.col("at")).alias("rest")).where(
+        100 * F.col("rest") >= MIN_SIMILARITY_PERCENT * F.col("size"))
+
+
+def _across_groups(rare: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets from different groups that may have enough shingles in common.
+
+    One of the two is outside the largest group of their list, so members of that group are
+    never paired with each other.
+    """
+    by_root = rare.groupBy("value", "root").agg(F.count("*").alias("n"))
+    largest = by_root.groupBy("value").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots"))
+    rare = rare.join(largest.where("roots > 1").drop("roots"), "value")
+    left, right = (rare.select("value", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "size", "rest", "main")))
+                   for x in "ab")
+    common, sizes = F.least("rest_a", "rest_b"), F.col("size_a") + F.col("size_b")
+    pairs = left.where("root_a != main_a").join(right, "value").where(
+        F.expr("root_a != root_b AND (root_b = main_b OR set_id_a < set_id_b)")
+        & ((100 + MIN_SIMILARITY_PERCENT) * common >= MIN_SIMILARITY_PERCENT * sizes))
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of set ids that pass the estimate and then the exact comparison."""
     named = lambda table, side: table.select(*(F.col(c).alias(f"{c}_{side}") for c in table.columns))
@@ -189,12 +225,9 @@ def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     links = _save(_confirmed(first, sets, texts), f"{folder}/first_links")
     placed = lists.join(_roots(links), "set_id", "left").select("value", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    mixed = placed.join(mixed, "value", "left_semi").join(sets.select("set_id", _shortened("sketch")), "set_id")
-    left, right = (mixed.select("value", F.col("set_id").alias(x), F.col("root").alias(f"root_{x}"),
-                                F.col("short").alias(f"short_{x}")) for x in "ab")
-    overlapping = left.join(right, (left["value"] == right["value"]) & F.expr("a < b AND root_a != root_b")
-                            & _may_be_similar(F.col("short_a"), F.col("short_b")))
-    rest = overlapping.select("a", "b").distinct()
+    unsettled = placed.join(mixed, "value", "left_semi").select("set_id", "root").distinct()
+    unsettled = texts.join(unsettled.join(sets.select("set_id", "id"), "set_id"), ["set_id", "id"])
+    rest = _across_groups(_save(_rare_shingles(unsettled), f"{folder}/rare_shingles"))
     more = _save(_confirmed(rest.join(first, ["a", "b"], "left_anti"), sets, texts), f"{folder}/more_links")
 
     groups = sets.join(_roots(links.union(more)), "set_id", "left").select(

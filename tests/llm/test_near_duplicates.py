@@ -71,3 +71,22 @@ def test_repeated_rows_and_ids(spark):
         (0, 0), (0, 1), (1, 1), (1, 1), (1, 1), (7, 1)]
     assert near_duplicates.without_near_duplicates(docs).count() == 3
     assert near_duplicates.with_groups(docs.limit(0)).count() == 0
+
+
+def test_copies_of_one_text_with_many_edits(spark):
+    """Copies that are too far from the original may still be near one another."""
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+
+    def edited(words, edits):
+        copy = list(words)
+        for _ in range(edits):
+            copy[draw.randrange(len(copy))] = f"x{draw.randrange(10 ** 6)}"
+        return copy
+
+    texts = [edited(base, draw.randint(0, 9)) for _ in range(80)]
+    texts += [edited(draw.choice(texts[:80]), draw.randint(1, 2)) for _ in range(60)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = near_duplicates.with_groups(docs).collect()
+    assert sorted((r.doc_id, r.duplicates.n_shingles, r.duplicates.component_id) for r in found) == _all_pairs(rows)
