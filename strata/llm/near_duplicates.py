@@ -192,7 +192,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
         pairs = pairs.join(named(sets, side), f"set_id_{side}")
     likely = pairs.where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= MIN_ESTIMATE).drop("sketch_a", "sketch_b")
     for side in ("a", "b"):
-        likely = likely.join(named(texts, side), [f"set_id_{side}", f"id_{side}"])
+        likely = likely.join(named(texts, side), f"key_{side}")
     return likely.where(_are_similar("text_a", "text_b")).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
 
 
@@ -211,12 +211,12 @@ def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     """``set_id, group, component_id`` of every distinct shingle set; see ``with_groups``."""
     ta.use_small_batches(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "near_duplicates")
-    described = docs.select(F.col(id_col).alias("id"), _sketch(text_col).alias("s")).where("s.n_shingles > 0")
-    sets = _save(described.groupBy("s.set_id").agg(F.min("id").alias("id"), F.first("s.sketch").alias("sketch")),
-                 f"{folder}/sets")
-    # One text stands for each set: that of the document whose id the set goes by.
-    texts = docs.select(_identify(text_col)["set_id"].alias("set_id"), F.col(id_col).alias("id"),
-                        F.col(text_col).alias("text"))
+    # One text stands for each set: that of the row with the smallest key.
+    key = F.xxhash64(id_col, text_col).alias("key")
+    described = docs.select(F.col(id_col).alias("id"), key, _sketch(text_col).alias("s")).where("s.n_shingles > 0")
+    sets = _save(described.groupBy("s.set_id").agg(
+        F.min("id").alias("id"), F.min("key").alias("key"), F.first("s.sketch").alias("sketch")), f"{folder}/sets")
+    texts = docs.select(key, F.col(text_col).alias("text"))
     lists = _save(_inverted_lists(sets), f"{folder}/lists")
 
     leaders = lists.groupBy("value").agg(F.max(F.struct("score", "set_id")).alias("leader"))
@@ -226,9 +226,9 @@ def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     placed = lists.join(_roots(links), "set_id", "left").select("value", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     unsettled = placed.join(mixed, "value", "left_semi").select("set_id", "root").distinct()
-    unsettled = texts.join(unsettled.join(sets.select("set_id", "id"), "set_id"), ["set_id", "id"])
-    rest = _across_groups(_save(_rare_shingles(unsettled), f"{folder}/rare_shingles"))
-    more = _save(_confirmed(rest.join(first, ["a", "b"], "left_anti"), sets, texts), f"{folder}/more_links")
+    unsettled = texts.join(unsettled.join(sets.select("set_id", "key"), "set_id"), "key")
+    across = _across_groups(_save(_rare_shingles(unsettled), f"{folder}/rare_shingles"))
+    more = _save(_confirmed(across.join(first, ["a", "b"], "left_anti"), sets, texts), f"{folder}/more_links")
 
     groups = sets.join(_roots(links.union(more)), "set_id", "left").select(
         "set_id", "id", F.coalesce("root", "set_id").alias("group"))
