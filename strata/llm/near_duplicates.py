@@ -47,7 +47,8 @@ def _shingles(column: pa.Array):
         for i in range(SHINGLE_WORDS - 1):
             more = n_words[short] > i
             whole[more] = ta.mix(whole[more] * np.uint64(31) + hashes[begin[short[more]] + i])
-        owner, shingles = np.concatenate([owner, short]), np.concatenate([shingles, whole])
+        # Without the top bit, values sort alike here and as Spark's signed numbers.
+        owner, shingles = np.concatenate([owner, short]), np.concatenate([shingles, whole]) >> np.uint64(1)
         order = np.lexsort((shingles, owner))
         owner, shingles = owner[order], shingles[order]
         new = np.ones(len(owner), bool)

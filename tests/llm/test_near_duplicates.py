@@ -90,3 +90,15 @@ def test_copies_of_one_text_with_many_edits(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = near_duplicates.with_groups(docs).collect()
     assert sorted((r.doc_id, r.duplicates.n_shingles, r.duplicates.component_id) for r in found) == _all_pairs(rows)
+
+
+def test_cut_copies_at_the_lowest_similarity(spark):
+    """A copy with exactly three quarters of the shingles of its text is linked, whatever their hashes."""
+    rows = []
+    for i in range(400):
+        size = 60 + i % 16 * 4
+        words = [f"t{i}w{j}" for j in range(size + 4)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:size * 3 // 4 + 4]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = near_duplicates.with_groups(docs).collect()
+    assert [r.doc_id for r in found if r.duplicates.component_id != r.doc_id // 2 * 2] == []
