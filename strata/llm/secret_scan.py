@@ -1,6 +1,7 @@
 """Secrets in text: a random forest decides which token-like strings are credentials.
 
-Any long run of token characters with a digit is a candidate. Its own shape, how much of it is
+Any long run of token characters is a candidate if it has a digit or a credential word stands
+just before it. Its own shape, how much of it is
 made of dictionary words, paths around it and the words next to it become features, and a forest
 trained on labelled findings removes the false positives: checksums, identifiers, file names.
 All of it is DataFrame expressions and a Spark ML model.
@@ -21,7 +22,9 @@ from strata.session import shared_root
 MAX_TRAINING_ROWS = 50_000
 NEIGHBOURS = 3
 
-_TOKEN = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*[0-9])[A-Za-z0-9_+/.-]{12,}={0,2}"
+#: A string starts after any other sign, so also after the ``=`` of an assignment; one or two ``=`` may end it.
+_STRING = r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{12,}(?:={1,2}(?![A-Za-z0-9_+/=.-]))?"
+_WITH_DIGIT = r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*[0-9])[A-Za-z0-9_+/.-]{12}"
 
 #: Parts of names and file names that people write, as opposed to random strings.
 DICTIONARY = ("test|example|sample|demo|user|name|file|data|date|report|image|index|main|page|session|handler|service|"
@@ -29,6 +32,9 @@ DICTIONARY = ("test|example|sample|demo|user|name|file|data|date|report|image|in
               "copy|backup|chapter|section|table|figure|model|item|order|invoice|number|class|function|module|package")
 
 _CREDENTIAL_WORDS = r"(?i)token|secret|passw|pwd|api.?key|access.?key|auth|credential|bearer|private"
+#: A credential word, the rest of its name, and the signs up to what it names.
+_NAMING = rf"(?:{_CREDENTIAL_WORDS})[\w.-]*\W+(?:is\W+)?"
+_NAMED = _NAMING + "[A-Za-z0-9_+/.-]{12}"
 _REFERENCE_WORDS = r"(?i)commit|sha-?\d|md5|checksum|digest|hash|etag|uuid|revision|build|object|isbn|order|invoice|card|phone"
 
 
@@ -36,21 +42,25 @@ def find_candidates(docs: DataFrame, text_col: str = "text", keep: tuple[str, ..
     """One row per candidate: the ``keep`` columns, ``word`` (its place among the text's words), ``candidate``,
     and the text just ``before`` and ``after`` it. Null and empty texts have none."""
     neighbours = lambda words, first, n: F.array_join(F.slice(words, first, n), " ")
+    left = lambda words, i: neighbours(words, F.greatest(i - NEIGHBOURS + 1, F.lit(1)), F.least(i, F.lit(NEIGHBOURS)))
+    has_candidate = lambda words, w, i: w.rlike(_STRING) & (
+        w.rlike(_WITH_DIGIT) | F.concat_ws(" ", left(words, i), w).rlike(_NAMED))
     around = lambda words: F.filter(
-        F.transform(words, lambda w, i: F.when(w.rlike(_TOKEN), F.struct(
-            i.alias("word"), w.alias("text"),
-            neighbours(words, F.greatest(i - NEIGHBOURS + 1, F.lit(1)), F.least(i, F.lit(NEIGHBOURS))).alias("left"),
+        F.transform(words, lambda w, i: F.when(has_candidate(words, w, i), F.struct(
+            i.alias("word"), w.alias("text"), left(words, i).alias("left"),
             neighbours(words, i + 2, F.lit(NEIGHBOURS)).alias("right")))),
         lambda found: found.isNotNull())
     # The word list is bound once for the whole text instead of being split anew for every word.
     found = F.flatten(F.transform(F.array(F.split(text_col, r"\s+")), around))
-    words = docs.where(F.col(text_col).rlike(_TOKEN)).select(*keep, F.explode(found).alias("w"))
-    tokens = words.select(*keep, "w", F.posexplode(F.regexp_extract_all("w.text", F.lit(_TOKEN), F.lit(0))).alias(
-        "nth", "candidate"))
+    words = docs.where(F.col(text_col).rlike(_WITH_DIGIT) | F.col(text_col).rlike(_NAMED)).select(
+        *keep, F.explode(found).alias("w"))
+    before = lambda s: F.concat_ws(" ", "w.left", F.substr("w.text", F.lit(1), F.position(s, "w.text") - 1))
+    strings = F.filter(F.regexp_extract_all("w.text", F.lit(_STRING), F.lit(0)),
+                       lambda s: s.rlike("[0-9]") | before(s).rlike(_NAMING + "$"))
+    tokens = words.select(*keep, "w", F.posexplode(strings).alias("nth", "candidate"))
     at = F.position("candidate", "w.text")
     return tokens.select(
-        *keep, "w.word", "nth", "candidate",
-        F.concat_ws(" ", "w.left", F.substr("w.text", F.lit(1), at - 1)).alias("before"),
+        *keep, "w.word", "nth", "candidate", before(F.col("candidate")).alias("before"),
         F.concat_ws(" ", F.substr("w.text", at + F.length("candidate")), "w.right").alias("after"))
 
 

@@ -32,3 +32,22 @@ def test_candidates_of_odd_texts(spark):
     first = next(r for r in found if r.doc_id == 1 and r.word == 3)
     assert (first.before, first.after) == ("my token = \"", "\", then a1b2c3d4e5f6a7b8 end")
     assert secret_scan.find_candidates(docs.limit(0)).count() == 0
+
+
+def test_assigned_values_are_candidates(spark):
+    # Credentials made up for this test.
+    texts = {
+        "api_key=sk1234567890abcdefgh": ["sk1234567890abcdefgh"],
+        "GET /a?user=me&token=9f8e7d6c5b4a39281706&page=2": ["9f8e7d6c5b4a39281706"],
+        "DEBUG=1\nAWS_SECRET_ACCESS_KEY=wJalrXUtnFEMI/K7MDENGbPxRfi\nPORT=80": ["wJalrXUtnFEMI/K7MDENGbPxRfi"],
+        "DB_PASSWORD=CorrectHorseBattery": ["CorrectHorseBattery"],
+        "{\"password\": \"CorrectHorseBattery\"}": ["CorrectHorseBattery"],
+        "Authorization: Bearer abcdefGHIJKLmnop==": ["abcdefGHIJKLmnop=="],
+        "the password is CorrectHorseBattery now": ["CorrectHorseBattery"],
+        "international organisations": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in secret_scan.find_candidates(docs).orderBy("doc_id", "word", "nth").collect():
+        found[r.doc_id].append(r.candidate)
+    assert list(found.values()) == list(texts.values())
