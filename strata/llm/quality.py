@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from strata.llm import text_arrays as ta
 
@@ -31,7 +31,6 @@ COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus",
     "es": "de la que el en y a los se del las un por con no una su para es al lo como o este",
 }
-OTHER = "other"
 
 _CLASSES = np.full(256, 6, np.int64)  # all bytes of non-ASCII letters and signs
 _CLASSES[:128] = 5
@@ -77,12 +76,20 @@ def _divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def _known_language(lang_col: str):
-    return F.when(F.col(lang_col).isin(list(COMMON_WORDS)), F.col(lang_col)).otherwise(OTHER)
+def _nearest(histograms: np.ndarray, references: list[np.ndarray]) -> np.ndarray:
+    """Character and word distances of each row from the reference that it exceeds the limits least with."""
+    distances = np.array([(_divergence(histograms[:, :N_CLASSES], reference[:N_CLASSES]),
+                           _divergence(histograms[:, N_CLASSES:], reference[N_CLASSES:])) for reference in references])
+    excess = np.maximum(distances[:, 0] - MAX_CHARACTER_DISTANCE, distances[:, 1] - MAX_WORD_DISTANCE)
+    return distances[excess.argmin(axis=0), :, np.arange(len(histograms))].T
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """Summed histograms of all texts of each language with a word list; ``other`` sums every text."""
+def _language(lang_col: str) -> Column:
+    return F.nullif(F.trim(lang_col), F.lit(""))
+
+
+def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str | None, np.ndarray]:
+    """Summed histograms of all texts of each language; of the whole corpus, as ``None``, if no text has a language."""
 
     def totals(batches):
         sums: dict[str, np.ndarray] = {}
@@ -98,13 +105,13 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int32(), pa.int64()))], names)
 
-    counted = docs.select(F.col(text_col), _known_language(lang_col)).mapInArrow(totals, "lang string, bin int, n bigint")
-    # At most one row for each listed language and bin.
-    references = {lang: np.zeros(N_BINS) for lang in (*COMMON_WORDS, OTHER)}
+    counted = docs.select(F.col(text_col), _language(lang_col)).mapInArrow(totals, "lang string, bin int, n bigint")
+    references: dict[str | None, np.ndarray] = {}
+    # At most one row for each language and bin.
     for lang, at, n in counted.groupBy("lang", "bin").agg(F.sum("n")).collect():
-        references[lang][at] += n
-    references[OTHER] = sum(references.values())
-    return references
+        references.setdefault(lang, np.zeros(N_BINS))[at] += n
+    unnamed = references.pop(None, np.zeros(N_BINS))
+    return references or {None: unnamed}
 
 
 def _repeated_words(words: ta.Words, hashes: np.ndarray, n: int) -> np.ndarray:
@@ -149,8 +156,8 @@ def _score(texts: ta.Texts, langs: np.ndarray, references: dict[str, np.ndarray]
     by_class, by_word = np.zeros(n), np.zeros(n)
     for lang in set(langs):
         own = langs == lang
-        by_class[own] = _divergence(histograms[own, :N_CLASSES], references[lang][:N_CLASSES])
-        by_word[own] = _divergence(histograms[own, N_CLASSES:], references[lang][N_CLASSES:])
+        compared = [references[lang]] if lang in references else list(references.values())
+        by_class[own], by_word[own] = _nearest(histograms[own], compared)
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     scatter = SCATTER / np.sqrt(np.maximum(n_words, 1))
     strays = (by_class > MAX_CHARACTER_DISTANCE + scatter) | (by_word > MAX_WORD_DISTANCE + scatter)
@@ -163,8 +170,8 @@ def with_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """Add a struct of counts, distances and the verdict ``kept`` to every row.
 
     All other columns and repeated rows stay as they are; a column called ``out_col`` is
-    replaced. A null text counts as empty and fails. A text of a null or unlisted language is
-    compared with the whole corpus. Texts under ``MIN_WORDS_FOR_DISTANCE`` words are judged by
+    replaced. A null text counts as empty and fails. A text of a null or blank language is
+    compared with the language that it is nearest to. Texts under ``MIN_WORDS_FOR_DISTANCE`` words are judged by
     the counts alone. The corpus is read twice: for the references, then for the verdicts.
     """
     references = language_references(docs, text_col, lang_col)
@@ -176,4 +183,4 @@ def with_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         names = [field.split(":")[0] for field in RESULT[7:-1].split(",")]
         return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
 
-    return docs.withColumn(out_col, score(text_col, _known_language(lang_col)))
+    return docs.withColumn(out_col, score(text_col, _language(lang_col)))

@@ -44,6 +44,25 @@ def test_noise_is_rejected_and_prose_kept(spark):
     assert [r.doc_id for r in found.where("NOT quality.kept").collect()] == [40]
 
 
+def test_prose_of_any_language_is_kept(spark):
+    # Made-up prose: common and invented words; Russian letters for a language without a word list.
+    draw = random.Random(4)
+    letters = {"ru": "абвгдеиклмнопрст"}
+
+    def prose(lang):
+        common = quality.COMMON_WORDS.get(lang, "и в не на что он с как это по").split()
+        return " ".join(draw.choice(common) if draw.random() < 0.4 else
+                        "".join(draw.choices(letters.get(lang, "abcdeinorst"), k=7)) for _ in range(300))
+
+    rows = [(prose(lang), None if i % 4 == 0 else " " if i % 4 == 1 else lang)
+            for lang, n in (("en", 60), ("fr", 12), ("es", 12), ("ru", 12)) for i in range(n)]
+    noise = " ".join(word + "$$$" for word in rows[0][0].split())
+    docs = spark.createDataFrame([*rows, (noise, None)], "text string, lang string")
+    assert [r.text for r in quality.with_quality(docs).where("NOT quality.kept").collect()] == [noise]
+    unnamed = quality.with_quality(docs.where("text LIKE '%the%'").selectExpr("text", "CAST(NULL AS string) AS lang"))
+    assert [r.text for r in unnamed.where("NOT quality.kept").collect()] == [noise]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.with_quality(docs).count() == 0
