@@ -191,10 +191,10 @@ def _marked_stretches(rows: DataFrame, min_bytes: int) -> DataFrame:
                 place = (variant[texts.first + text] << _START_BITS) + start - texts.offsets[text]
                 # Place, flag and window count share a number, which keeps the shuffled rows small.
                 packed = (place * 2 + periodic) * MAX_WINDOWS + windows - 1
-                columns = key, content.astype(np.int32), doc[texts.first + text], packed
+                columns = key, content, doc[texts.first + text], packed
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "content", "doc", "packed"])
 
-    stretches = rows.select("_doc", "_variant", "text").mapInArrow(cut, "key long, content int, doc long, packed long")
+    stretches = rows.select("_doc", "_variant", "text").mapInArrow(cut, "key long, content long, doc long, packed long")
     alike, sharing = Window.partitionBy("key", "content").orderBy("doc", "packed"), Window.partitionBy("key")
     return (
         stretches.withColumn("first", F.first(F.struct("doc", "packed")).over(alike))

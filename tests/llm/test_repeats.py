@@ -42,6 +42,19 @@ def test_equal_to_a_search_of_every_window(spark, monkeypatch, letters, min_byte
     assert got == _brute_force(rows, min_bytes)
 
 
+def test_stretches_differ_by_any_bit_of_their_hash(spark, monkeypatch):
+    whole = repeats._stretches
+
+    def upper_half(texts, min_bytes):
+        key, content, *rest = whole(texts, min_bytes)
+        return key, content >> 32 << 32, *rest
+
+    monkeypatch.setattr(repeats, "_stretches", upper_half)
+    rows = _texts(3, "abcd")
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), min_bytes=16).collect()
+    assert {r.doc_id: bytes(r.unique.kept) for r in found} == {i: r[3] for i, r in _brute_force(rows, 16).items()}
+
+
 def test_intervals_report_every_later_occurrence():
     text = "xbananas ybananas zbanana!"
     suffixes = [(text[i:].encode(), (0, i), ord(text[i - 1])) for i in (1, 10, 19)]
