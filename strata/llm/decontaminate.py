@@ -5,6 +5,9 @@ distributed randomised SVD of all passages gives a small latent space, in which
 passages by cosine. Candidates are confirmed word by word: the longest common subsequence with
 the item must be long, or be half as long as the item and hold most of its answer.
 
+An item that many texts hold makes its own words common, so they tell little beside the other words
+of a passage. Such items are looked up by the share of their words that a passage has.
+
 The items are taken in blocks of a fixed size, so models stay small however many there are.
 """
 
@@ -25,7 +28,11 @@ RANK = 128
 STRIDE_WORDS = 40
 #: Words in more of all texts than this carry no topic and are left out of the vectors.
 MAX_DOCUMENT_SHARE = 0.1
+#: Items with most of their weight in words of more texts than this are looked up by their words.
+COMMON_DOCUMENT_SHARE = 0.02
 MIN_COSINE = 0.35
+#: Share of such an item's weight that a passage must hold; less for items longer than a passage.
+MIN_HELD = 0.35
 #: Share of an item's words that a passage has in the same order.
 MIN_COMMON = 0.7
 MIN_COMMON_WITH_ANSWER = 0.5
@@ -42,6 +49,18 @@ class Item:
     answer: int  # the answer is what follows this word: the last sentence
 
 
+@dataclass(frozen=True)
+class CommonItems:
+    """Items of common words, for a lookup without the latent space."""
+
+    numbers: np.ndarray  # places in the block
+    least: np.ndarray  # share of each item's weight that a passage must hold
+    lengths: np.ndarray  # of the items' TF-IDF vectors
+    terms: np.ndarray  # sorted hashes of the items' words
+    weights: np.ndarray
+    shares: np.ndarray  # terms x items: share of the item's squared weight
+
+
 @dataclass(frozen=True)
 class Model:
     """A block of items in the latent space."""
@@ -51,6 +70,7 @@ class Model:
     weights: np.ndarray  # inverse document frequency of each term
     basis: np.ndarray  # terms x rank, orthonormal columns
     vectors: np.ndarray  # items x rank
+    common: CommonItems
 
 
 def _hashed(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -162,13 +182,34 @@ def _range_of_corpus(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, st
     return out
 
 
+def _common_items(items: list[Item], vocabulary: np.ndarray, weights: np.ndarray, is_common: np.ndarray) -> CommonItems:
+    found = []
+    for i, item in enumerate(items):
+        own = np.unique(_lookup(vocabulary, np.array(item.words, np.uint64))[1])
+        squares = weights[own] ** 2
+        if 2 * squares[is_common[own]].sum() >= squares.sum():
+            found.append((i, own, squares))
+    used = np.unique(np.concatenate([np.zeros(0, np.int64), *(own for _, own, _ in found)]))
+    shares = np.zeros((len(used), len(found)), np.float32)
+    for column, (_, own, squares) in enumerate(found):
+        shares[np.searchsorted(used, own), column] = squares / squares.sum()
+    numbers = np.array([i for i, _, _ in found], np.int64)
+    least = np.array([MIN_HELD * min(1, 2 * STRIDE_WORDS / len(items[i].words)) for i in numbers])
+    lengths = np.sqrt([squares.sum() for _, _, squares in found])
+    return CommonItems(numbers, least, lengths, vocabulary[used], weights[used], shares)
+
+
 def fit(docs: DataFrame, items: list[Item]) -> Model:
     """The latent space of one block of items, from a single-column table of all texts."""
     vocabulary = np.unique(np.array([w for item in items for w in item.words], np.uint64))
     frequencies, n = _document_frequencies(docs, vocabulary)
+    weights = np.log((1 + n) / (1 + frequencies)) + 1e-3
+    common = _common_items(items, vocabulary, weights, frequencies > COMMON_DOCUMENT_SHARE * n)
     telling = frequencies <= max(MAX_DOCUMENT_SHARE * n, 1)
-    terms = vocabulary[telling] if telling.any() else vocabulary
-    weights = np.log((1 + n) / (1 + frequencies[telling if telling.any() else slice(None)])) + 1e-3
+    if telling.any():
+        terms, weights = vocabulary[telling], weights[telling]
+    else:
+        terms = vocabulary
     own = [np.unique(_lookup(terms, np.array(item.words, np.uint64))[1]) for item in items]
     row, term = np.repeat(np.arange(len(own)), [len(t) for t in own]), np.concatenate(own)
 
@@ -185,7 +226,8 @@ def fit(docs: DataFrame, items: list[Item]) -> Model:
     of_items = np.zeros(start.shape)
     np.add.at(of_items, term, item_vectors(start)[row] * weights[term, None])
     basis, _ = np.linalg.qr(image + of_items / max(np.linalg.norm(of_items), 1e-9))
-    return Model(items, terms, weights.astype(np.float32), basis.astype(np.float32), _unit(item_vectors(basis)).astype(np.float32))
+    return Model(items, terms, weights.astype(np.float32), basis.astype(np.float32),
+                 _unit(item_vectors(basis)).astype(np.float32), common)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -205,17 +247,36 @@ def common_subsequence(item: tuple[int, ...], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _candidates(model: Model, text: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """``text, first word, item number, cosine`` of passages that may hold an item."""
+    row, term, owner, first = _passages(text, hashes, model.terms)
+    cosines = _unit(_project(row, term, model.weights, model.basis)) @ model.vectors.T
+    for passage, i in zip(*np.nonzero(cosines >= MIN_COSINE)):
+        yield owner[passage], first[passage], i, cosines[passage, i]
+    common = model.common
+    if not len(common.numbers):
+        return
+    row, term, owner, first = _passages(text, hashes, common.terms)
+    if not len(row):
+        return
+    begin = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+    lengths = np.sqrt(np.add.reduceat(common.weights[term] ** 2, begin))
+    for low in range(0, len(common.numbers), 32):  # a few items at once keep the arrays small
+        held = np.add.reduceat(common.shares[term, low:low + 32], begin, axis=0)
+        for passage, i in zip(*np.nonzero(held >= common.least[low:low + 32])):
+            cosine = held[passage, i] * common.lengths[low + i] / lengths[passage]
+            yield owner[passage], first[passage], common.numbers[low + i], cosine
+
+
 def _search(model: Model, texts: ta.Texts) -> Iterator[tuple[int, int, float, float]]:
     """Confirmed ``text, item_id, cosine, common`` of a block; the best passage of each pair."""
     text, hashes = _hashed(texts)
-    row, term, owner, first = _passages(text, hashes, model.terms)
-    cosines = _unit(_project(row, term, model.weights, model.basis)) @ model.vectors.T
     best: dict[tuple[int, int], tuple[float, float]] = {}
     edges = np.searchsorted(text, np.arange(len(texts) + 1))
-    for passage, i in zip(*np.nonzero(cosines >= MIN_COSINE)):
-        item, at = model.items[i], edges[owner[passage]] + first[passage]
-        low = max(edges[owner[passage]], at - len(item.words))
-        words = hashes[low:min(edges[owner[passage] + 1], at + 2 * STRIDE_WORDS + len(item.words))].tolist()
+    for owner, first, i, cosine in _candidates(model, text, hashes):
+        item, at = model.items[i], edges[owner] + first
+        low = max(edges[owner], at - len(item.words))
+        words = hashes[low:min(edges[owner + 1], at + 2 * STRIDE_WORDS + len(item.words))].tolist()
         present = set(words)
         if sum(word in present for word in item.words) < MIN_COMMON_WITH_ANSWER * len(item.words):
             continue  # no order of these words can be long enough
@@ -223,8 +284,8 @@ def _search(model: Model, texts: ta.Texts) -> Iterator[tuple[int, int, float, fl
         answer = item.words[item.answer:] or item.words
         if common >= MIN_COMMON or common >= MIN_COMMON_WITH_ANSWER and (
                 common_subsequence(answer, words) >= MIN_ANSWER * len(answer)):
-            key = int(owner[passage]), int(i)
-            best[key] = max(best.get(key, (0.0, 0.0)), (common, float(cosines[passage, i])))
+            key = int(owner), int(i)
+            best[key] = max(best.get(key, (0.0, 0.0)), (common, float(cosine)))
     for (own, i), (common, cosine) in best.items():
         yield own, model.items[i].item_id, cosine, common
 

@@ -34,6 +34,18 @@ def test_planted_items_are_found_in_any_block_size(spark):
             doc: [item] for doc, item in planted.items()}
 
 
+def test_items_that_many_texts_hold(spark):
+    docs, items, planted = _corpus(5)
+    held = "Which gas do green plants take in from air. Mostly carbon dioxide"
+    docs = [(doc, f"{text} {held} {docs[doc - 1][1]}" if doc % 3 == 1 else text) for doc, text in docs]
+    benchmark = spark.createDataFrame([*items, (99, held)], "item_id long, text string")
+    for size in (300, 12):
+        table = spark.createDataFrame(docs[:size], "doc_id long, text string")
+        found = decontaminate.with_leaks(table, benchmark).collect()
+        assert [r.doc_id for r in found if 99 in [x.item_id for x in r.leaks]] == list(range(1, size, 3))
+        assert all(planted[r.doc_id] in [x.item_id for x in r.leaks] for r in found if r.doc_id in planted)
+
+
 def test_common_subsequence_against_the_table_method():
     draw = random.Random(8)
     for _ in range(500):
