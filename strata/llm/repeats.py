@@ -29,8 +29,6 @@ MAX_WINDOWS = 128
 #: Sets of more strings than this are compared window by window in a sort that can spill.
 MAX_STRINGS = 50_000
 
-#: A place is the start in the text, with some bits of the text's hash above it for rows that repeat an id.
-_START_BITS, _VARIANT_BITS = 40, 14
 _NO_LEFT, _DIVERSE = 256, 257
 
 
@@ -131,14 +129,16 @@ def _windows(strings: pa.Array, min_bytes: int) -> tuple[np.ndarray, np.ndarray,
     return data, offsets, owner, start, ta.range_hashes(ta.prefix_hashes(data), start, start + min_bytes)
 
 
-_REPEAT = pa.schema([("doc", pa.int64()), ("place", pa.int64()), ("length", pa.int32()), ("first_doc", pa.int64()),
-                     ("first_place", pa.int64())])
+#: A place is a document, given by its id and variant, and a start in its text.
+_REPEAT = pa.schema([("doc", pa.int64()), ("variant", pa.int64()), ("start", pa.int64()), ("length", pa.int32()),
+                     ("first_doc", pa.int64()), ("first_variant", pa.int64()), ("first_start", pa.int64())])
+_REPEAT_DDL = "doc long, variant long, start long, length int, first_doc long, first_variant long, first_start long"
 
 
 def _repeats_of_sets(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """Repeats within the sets of strings of a batch, which holds all strings of a key or none."""
-    docs, places = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
-    data, offsets, owner, start, hashes = _windows(batch.column(3), min_bytes)
+    docs, variants, starts = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2, 3))
+    data, offsets, owner, start, hashes = _windows(batch.column(4), min_bytes)
     order = np.argsort(hashes, kind="stable")
     owner, start, hashes = owner[order], start[order], hashes[order]
     left = np.where(start > offsets[owner], data[start - 1].astype(np.int64), _NO_LEFT)
@@ -148,10 +148,10 @@ def _repeats_of_sets(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     diverse = (size > 1) & ((most == _NO_LEFT) | (most != np.minimum.reduceat(left, first)))
     raw, found = data.tobytes(), []
     for begin, n in zip(first[diverse], size[diverse]):
-        members = {(int(docs[o]), int(places[o] + s - offsets[o])): (raw[s:offsets[o + 1]], int(b))
+        members = {(int(docs[o]), int(variants[o]), int(starts[o] + s - offsets[o])): (raw[s:offsets[o + 1]], int(b))
                    for o, s, b in zip(owner[begin:begin + n], start[begin:begin + n], left[begin:begin + n])}
         found += scan_intervals([(text, place, b) for place, (text, b) in members.items()], min_bytes)
-    columns = zip(*((*place, length, *origin) for place, length, origin in found)) if found else [[]] * 5
+    columns = zip(*((*place, length, *origin) for place, length, origin in found)) if found else [[]] * len(_REPEAT)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _REPEAT)], schema=_REPEAT)
 
 
@@ -171,13 +171,14 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_identity(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """Add ``_doc`` (a null id is the smallest) and ``_variant``, which tells rows that repeat an id apart."""
-    variant = F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).bitwiseAND(F.lit((1 << _VARIANT_BITS) - 1))
-    return docs.withColumns({"_doc": F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), "_variant": variant})
+    """Add ``_doc`` (a null id is the smallest) and ``_variant``, which tells rows that repeat an id apart.
 
-
-def _variant_of(place: str) -> Column:
-    return F.shiftright(place, _START_BITS).alias("_variant")
+    The variant is the text's hash, or 0 throughout if no id has several texts: that takes no room in shuffles.
+    """
+    docs = docs.withColumn("_doc", F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))))
+    variant = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    texts = docs.groupBy("_doc").agg(F.min(variant).alias("low"), F.max(variant).alias("high"))
+    return docs.withColumn("_variant", F.lit(0).cast("long") if texts.where("low != high").isEmpty() else variant)
 
 
 def _marked_stretches(rows: DataFrame, min_bytes: int) -> DataFrame:
@@ -188,28 +189,31 @@ def _marked_stretches(rows: DataFrame, min_bytes: int) -> DataFrame:
             doc, variant = (batch.column(i).to_numpy() for i in (0, 1))
             for texts in ta.blocks(batch.column(2)):
                 key, content, text, start, windows, periodic = _stretches(texts, min_bytes)
-                place = (variant[texts.first + text] << _START_BITS) + start - texts.offsets[text]
-                # Place, flag and window count share a number, which keeps the shuffled rows small.
-                packed = (place * 2 + periodic) * MAX_WINDOWS + windows - 1
-                columns = key, content, doc[texts.first + text], packed
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "content", "doc", "packed"])
-
-    stretches = rows.select("_doc", "_variant", "text").mapInArrow(cut, "key long, content long, doc long, packed long")
-    alike, sharing = Window.partitionBy("key", "content").orderBy("doc", "packed"), Window.partitionBy("key")
+                # Start, flag and window count share a number, which keeps the shuffled rows small.
+                packed = ((start - texts.offsets[text]) * 2 + periodic) * MAX_WINDOWS + windows - 1
+                columns = key, content, doc[texts.first + text], variant[texts.first + text], packed
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                                 ["key", "content", "doc", "variant", "packed"])
+
+    stretches = rows.select("_doc", "_variant", "text").mapInArrow(
+        cut, "key long, content long, doc long, variant long, packed long")
+    place = "doc", "variant", "packed"
+    alike, sharing = Window.partitionBy("key", "content").orderBy(*place), Window.partitionBy("key")
     return (
-        stretches.withColumn("first", F.first(F.struct("doc", "packed")).over(alike))
+        stretches.withColumn("first", F.first(F.struct(*place)).over(alike))
         .withColumns({"is_open": (F.max("content").over(sharing) != F.min("content").over(sharing))
                       | (F.col("packed").bitwiseAND(F.lit(MAX_WINDOWS)) != 0),
                       "is_large": F.count("*").over(sharing) > MAX_STRINGS})
-        .withColumn("is_first", F.struct("doc", "packed") == F.col("first")).where("is_open OR NOT is_first")
-        .select("key", "doc", F.shiftright("packed", 8).alias("place"), "is_first", "is_large",
+        .withColumn("is_first", F.struct(*place) == F.col("first")).where("is_open OR NOT is_first")
+        .select("key", "doc", "variant", F.shiftright("packed", 8).alias("start"), "is_first", "is_large",
                 (F.col("packed").bitwiseAND(F.lit(MAX_WINDOWS - 1)) + min_bytes).cast("int").alias("length"),
-                F.col("first.doc").alias("first_doc"), F.shiftright("first.packed", 8).alias("first_place"))
+                F.col("first.doc").alias("first_doc"), F.col("first.variant").alias("first_variant"),
+                F.shiftright("first.packed", 8).alias("first_start"))
     )
 
 
 def _cut_strings(marks: DataFrame, rows: DataFrame) -> DataFrame:
-    """The bytes of marked stretches: ``key, doc, place, string, is_large``."""
+    """The bytes of marked stretches: ``key, doc, variant, start, string, is_large``."""
 
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -217,17 +221,16 @@ def _cut_strings(marks: DataFrame, rows: DataFrame) -> DataFrame:
         for text, listed in zip(texts, spans):
             data = text.as_py().encode()
             starts, lengths = (listed.values.field(i).to_numpy(zero_copy_only=False) for i in (1, 2))
-            starts = starts & ((1 << _START_BITS) - 1)
             out.append([data[s:s + n] for s, n in zip(starts.tolist(), lengths.tolist())])
         return pa.array(out, pa.list_(pa.binary()))
 
-    by_text = marks.groupBy(F.col("doc").alias("_doc"), _variant_of("place")).agg(
-        F.collect_list(F.struct("key", "place", "length", "is_large")).alias("spans"))
+    by_text = marks.groupBy(F.col("doc").alias("_doc"), F.col("variant").alias("_variant")).agg(
+        F.collect_list(F.struct("key", "start", "length", "is_large")).alias("spans"))
     cuts = by_text.join(rows.select("_doc", "_variant", "text"), ["_doc", "_variant"]).select(
-        "_doc", "spans", cut("text", "spans").alias("strings"))
-    pairs = cuts.select("_doc", F.explode(F.arrays_zip("spans", "strings")).alias("s"))
-    return pairs.select("s.spans.key", F.col("_doc").alias("doc"), "s.spans.place", F.col("s.strings").alias("string"),
-                        "s.spans.is_large")
+        "_doc", "_variant", "spans", cut("text", "spans").alias("strings"))
+    pairs = cuts.select("_doc", "_variant", F.explode(F.arrays_zip("spans", "strings")).alias("s"))
+    return pairs.select("s.spans.key", F.col("_doc").alias("doc"), F.col("_variant").alias("variant"), "s.spans.start",
+                        F.col("s.strings").alias("string"), "s.spans.is_large")
 
 
 def _compare_by_window(strings: DataFrame, min_bytes: int) -> DataFrame:
@@ -235,17 +238,18 @@ def _compare_by_window(strings: DataFrame, min_bytes: int) -> DataFrame:
 
     def split(batches):
         for batch in batches:
-            docs, places = (batch.column(i).to_numpy() for i in (1, 2))
+            docs, variants, starts = (batch.column(i).to_numpy() for i in (1, 2, 3))
             for first in range(0, len(batch), 1000):
-                _, offsets, owner, start, hashes = _windows(batch.column(3).slice(first, 1000), min_bytes)
-                columns = hashes.view(np.int64), docs[first + owner], places[first + owner] + start - offsets[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc", "place"])
+                _, offsets, owner, start, hashes = _windows(batch.column(4).slice(first, 1000), min_bytes)
+                columns = (hashes.view(np.int64), docs[first + owner], variants[first + owner],
+                           starts[first + owner] + start - offsets[owner])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", *place])
 
-    windows = strings.mapInArrow(split, "window long, doc long, place long")
-    first = F.first(F.struct("doc", "place")).over(Window.partitionBy("window").orderBy("doc", "place"))
-    return windows.withColumn("first", first).where(F.struct("doc", "place") != F.col("first")).select(
-        "doc", "place", F.lit(min_bytes).alias("length"), F.col("first.doc").alias("first_doc"),
-        F.col("first.place").alias("first_place"))
+    place = "doc", "variant", "start"
+    windows = strings.mapInArrow(split, "window long, doc long, variant long, start long")
+    first = F.first(F.struct(*place)).over(Window.partitionBy("window").orderBy(*place))
+    return windows.withColumn("first", first).where(F.struct(*place) != F.col("first")).select(
+        *place, F.lit(min_bytes).alias("length"), *(F.col(f"first.{c}").alias(f"first_{c}") for c in place))
 
 
 def _find_repeats(rows: DataFrame, min_bytes: int) -> DataFrame:
@@ -257,10 +261,10 @@ def _find_repeats(rows: DataFrame, min_bytes: int) -> DataFrame:
         for batch in _whole_keys(batches):
             yield _repeats_of_sets(batch, min_bytes)
 
-    strings = _cut_strings(marks.where("is_first"), rows).select("key", "doc", "place", "string", "is_large")
+    strings = _cut_strings(marks.where("is_first"), rows).select("key", "doc", "variant", "start", "string", "is_large")
     small = strings.where("NOT is_large").drop("is_large").repartition("key").sortWithinPartitions("key")
     repeated = marks.where("NOT is_first").select(*_REPEAT.names)
-    found = repeated.union(small.mapInArrow(compare, "doc long, place long, length int, first_doc long, first_place long"))
+    found = repeated.union(small.mapInArrow(compare, _REPEAT_DDL))
     if marks.where("is_first AND is_large").limit(1).count():
         found = found.union(_compare_by_window(strings.where("is_large").drop("is_large"), min_bytes))
     return found
@@ -275,10 +279,8 @@ def find_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     """
     rows = _with_identity(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", "id")
     own_id = lambda column: F.when(F.col(column) != -(1 << 63), F.col(column))
-    start = lambda column: F.col(column).bitwiseAND(F.lit((1 << _START_BITS) - 1))
     return _find_repeats(rows.withColumn("text", F.coalesce("text", F.lit(""))), min_bytes).select(
-        own_id("doc").alias("doc_id"), start("place").alias("start"), "length",
-        own_id("first_doc").alias("first_id"), start("first_place").alias("first_start"))
+        own_id("doc").alias("doc_id"), "start", "length", own_id("first_doc").alias("first_id"), "first_start")
 
 
 _RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
@@ -323,8 +325,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     own = _with_identity(docs, text_col, id_col)
     rows = own.select("_doc", "_variant", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    start = F.col("place").bitwiseAND(F.lit((1 << _START_BITS) - 1)).alias("start")
-    spans = _find_repeats(rows, min_bytes).groupBy(F.col("doc").alias("_doc"), _variant_of("place")).agg(
-        F.collect_list(F.struct(start, "length")).alias("_spans"))
+    spans = _find_repeats(rows, min_bytes).groupBy(F.col("doc").alias("_doc"), F.col("variant").alias("_variant")).agg(
+        F.collect_list(F.struct("start", "length")).alias("_spans"))
     found = own.join(spans, ["_doc", "_variant"], "left").withColumn("_result", _remove(text_col, "_spans"))
     return found.select(*(c for c in docs.columns if c != out_col), F.col("_result").alias(out_col))

@@ -71,3 +71,13 @@ def test_repeated_rows_and_ids(spark):
     for r in repeats.find_repeats(docs).collect():
         assert texts[r.doc_id][r.start:r.start + r.length] == texts[r.first_id][r.first_start:r.first_start + r.length]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_many_texts_under_one_id(spark):
+    draw = random.Random(7)
+    string = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    parts = [(string(i), string(120)) for i in range(1, 401)]
+    rows = [(0, "|".join(["", *(passage for _, passage in parts)])), *((1, own + passage) for own, passage in parts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.text: bytes(r.unique.kept).decode() for r in repeats.without_repeats(docs).where("doc_id = 1").collect()}
+    assert found == {own + passage: own for own, passage in parts}
