@@ -11,13 +11,17 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import byte_bpe, chat_windows, decontaminate, licenses, main_text, near_duplicates, pii, quality, repeats, secret_scan
+from strata.llm import byte_bpe, chat_windows, decontaminate, licenses, main_text, near_duplicates, pii, quality, repeats, secret_scan, token_alignment
 from strata.llm.text_arrays import use_small_batches
+from strata.operators.sinks import write_new
+from strata.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,3 +135,54 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                                           ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return tokens.select("doc_id", digests("token_ids").alias("d")).select("doc_id", "d.*")
+
+
+def _group_digest(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, written: list[str]) -> str:
+    """SHA-256 of the groups as ``a1,a2|b1;a3|b2``. ``written`` has each id followed by a comma, then by a bar, then by a semicolon."""
+    size = len(written) // 3
+    ids = np.empty(len(a) + len(b), np.int64)
+    ends_a, ends_b = np.append(a_group[1:] != a_group[:-1], True), np.append(b_group[1:] != b_group[:-1], True)
+    ids[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + size * ends_a
+    ids[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = b + 2 * size * ends_b
+    return hashlib.sha256("".join(map(written.__getitem__, ids.tolist()))[:-1].encode()).hexdigest()
+
+
+def aligned_links(aligned: DataFrame) -> DataFrame:
+    """A digest of every alignment, with the id pairs that its links hold and how often."""
+    pair = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
+
+    @F.arrow_udf("struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,"
+                 "pairs:array<struct<a:int,b:int,n:int>>>")
+    def digests(column: pa.Array) -> pa.Array:
+        highest = max([0, *(int(pc.max(column.field(side).flatten()).as_py() or 0) for side in ("a", "b"))]) + 1
+        written = [f"{i}{mark}" for mark in ",|;" for i in range(highest)]
+        rows, pairs = [], [np.zeros((3, 0), np.int64)]
+        for found in column:
+            a, b, a_group, b_group, a_link, b_link = (np.asarray(x.values) for x in found.values())
+            codes, counts = np.unique(a[a_link].astype(np.int64) << 32 | b[b_link], return_counts=True)
+            rows.append((len(a), len(b), int(a_group[-1]) + 1 if len(a) else 0, len(a_link),
+                         _group_digest(a, b, a_group, b_group, written) if len(a) else "", len(codes)))
+            pairs.append(np.stack([codes >> 32, codes & 0xFFFFFFFF, counts]))
+        values = np.concatenate(pairs, axis=1).astype(np.int32)
+        *columns, sizes = zip(*rows) if rows else ((),) * 6
+        listed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
+                                          pa.StructArray.from_arrays(list(map(pa.array, values)), fields=list(pair)))
+        types = (pa.int64(),) * 4 + (pa.string(),)
+        return pa.StructArray.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types)), listed],
+                                          ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"])
+
+    return aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", digests("alignment").alias("d")).select(
+        "row", "doc_id", "d.*")
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
+    tokenizers, folder = os.environ["TOKENIZER_DIR"], run_folder(spark, "alignments")
+    aligned = token_alignment.with_alignment(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                             os.path.join(tokenizers, BYTE_LEVEL_FILE), os.path.join(tokenizers, PIECES_FILE))
+    write_new(aligned_links(aligned), f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked")
+    scores = token_alignment.link_scores(linked, token_alignment.link_counts(linked, folder))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return linked.drop("pairs").join(scores, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", count("n_best"), count("count_sum"), "groups_sha256")
