@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import byte_bpe, chat_windows, decontaminate, licenses, main_text, near_duplicates, pii, quality, repeats, secret_scan, token_alignment
+from strata.llm import byte_bpe, chat_windows, decontaminate, licenses, main_text, manifest, near_duplicates, pii, quality, repeats, secret_scan, token_alignment
 from strata.llm.text_arrays import use_small_batches
 from strata.operators.sinks import write_new
 from strata.session import run_folder
@@ -186,3 +186,19 @@ def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return linked.drop("pairs").join(scores, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", count("n_best"), count("count_sum"), "groups_sha256")
+
+
+def manifest_proofs(documents: DataFrame) -> DataFrame:
+    """Build a manifest of the documents by language, and check against its root what others claim of each one.
+
+    The column ``claimed_n_chars`` is someone's statement of ``n_chars``; a document passes if it is true.
+    """
+    folder = run_folder(documents.sparkSession, "manifest")
+    digest = lambda n_chars: manifest.leaf_digest("doc_id", "source", "lang", n_chars, "text")
+    leaves = documents.select("doc_id", manifest.branch_name("lang").alias("branch"), digest("n_chars").alias("leaf"),
+                              F.when(~F.col("n_chars").eqNullSafe(F.col("claimed_n_chars")), digest("claimed_n_chars")).alias("claimed"))
+    built = manifest.build(leaves, ["doc_id"], f"{folder}/built")
+    proved = manifest.with_proofs(built, built.leaves.withColumn("claimed", F.coalesce("claimed", "leaf")), f"{folder}/proofs")
+    siblings = F.transform("proof", lambda node: F.coalesce(node.left, node.right, F.lit("")))
+    return proved.select("doc_id", "leaf", "subroot", "root", _sha256(F.array_join(siblings, "")).alias("proof_sha256"),
+                         manifest.folded("claimed").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
