@@ -15,7 +15,21 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import byte_bpe, chat_windows, decontaminate, licenses, main_text, manifest, near_duplicates, pii, quality, repeats, secret_scan, token_alignment
+from strata.llm import (
+    byte_bpe,
+    chat_windows,
+    decontaminate,
+    licenses,
+    line_runs,
+    main_text,
+    manifest,
+    near_duplicates,
+    pii,
+    quality,
+    repeats,
+    secret_scan,
+    token_alignment,
+)
 from strata.llm.text_arrays import use_small_batches
 from strata.operators.sinks import write_new
 from strata.session import run_folder
@@ -23,6 +37,11 @@ from strata.session import run_folder
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+#: A line goes if at least this many documents have it.
+COMMON_LINE_DOCUMENTS = 10
+#: The files of a table are counted in this many batches.
+LINE_BATCHES = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table of the folder."""
@@ -202,3 +221,15 @@ def manifest_proofs(documents: DataFrame) -> DataFrame:
     siblings = F.transform("proof", lambda node: F.coalesce(node.left, node.right, F.lit("")))
     return proved.select("doc_id", "leaf", "subroot", "root", _sha256(F.array_join(siblings, "")).alias("proof_sha256"),
                          manifest.folded("claimed").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents have."""
+    documents, folder = read_table(spark, data_dir, "documents").select("doc_id", "text"), run_folder(spark, "lines")
+    runs = line_runs.LineRuns(spark, f"{folder}/runs", COMMON_LINE_DOCUMENTS)
+    files = sorted(documents.inputFiles())
+    for batch in filter(None, (files[i::LINE_BATCHES] for i in range(LINE_BATCHES))):
+        runs.add(spark.read.schema(documents.schema).parquet(*batch))
+    write_new(runs.settled(), f"{folder}/common")
+    found = line_runs.without_lines(documents, spark.read.parquet(f"{folder}/common"))
+    return found.select("doc_id", "lines.n_lines", "lines.n_dropped", _sha256(F.col("lines.kept")).alias("kept_sha256"))
