@@ -30,10 +30,9 @@ TOP = ""
 
 
 class Manifest(NamedTuple):
-    """The written trees: placed leaves, the root of every branch, and all nodes by ``branch``, ``level`` and ``place``."""
+    """The written trees: leaves with their places, and all nodes by ``branch``, ``level`` and ``place``."""
 
     leaves: DataFrame
-    roots: DataFrame
     nodes: DataFrame
     block_levels: int
 
@@ -63,11 +62,10 @@ def _height(size: int) -> int:
     return (size - 1).bit_length()
 
 
-def _placed(leaves: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
-    """Add each leaf's ``place`` in its branch and the ``size`` of the branch.
+def _sorted(leaves: DataFrame, order: Sequence[str], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the leaves sorted by branch and order, and a table of how many each written part has of a branch.
 
-    Leaves are sorted across all tasks and written. A place is the row's number within its written part, moved by the number of
-    leaves in earlier parts, so a branch of any size is never in one task.
+    A leaf's place is its number within its part, moved by the leaves in earlier parts; so a branch of any size is never in one task.
     """
     by = ["branch", *order, "leaf"]
     rows = _stored(leaves, f"{folder}/given").repartitionByRange(*by).sortWithinPartitions(*by)
@@ -75,9 +73,13 @@ def _placed(leaves: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
                    f"{folder}/sorted")
     parts = rows.groupBy("branch", "_part").agg(F.count("*").alias("_count"), F.min("_row").alias("_first"))
     branch = Window.partitionBy("branch")
-    parts = _stored(parts.select(
+    return rows, _stored(parts.select(
         "branch", "_part", F.sum("_count").over(branch).alias("size"),
         (F.sum("_count").over(branch.orderBy("_part")) - F.col("_count") - F.col("_first")).alias("_shift")), f"{folder}/parts")
+
+
+def _placed(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add each leaf's ``place`` in its branch, and what else the table of parts says about it."""
     return rows.join(parts, ["branch", "_part"]).withColumn("place", F.col("_row") + F.col("_shift")).drop("_row", "_part", "_shift")
 
 
@@ -117,12 +119,15 @@ def build(leaves: DataFrame, order: Sequence[str], folder: str, block_levels: in
     ``order``, by which a branch is sorted, nulls first; rows that are equal there follow by their digests. Repeated
     rows are leaves of their own. Other columns are kept with the leaves. Without leaves there are no nodes and no root.
     """
-    placed = _placed(leaves, order, f"{folder}/leaves")
-    nodes = _grown(placed, f"{folder}/branches", block_levels)
+    rows, parts = _sorted(leaves, order, f"{folder}/leaves")
+    nodes = _grown(_placed(rows, parts), f"{folder}/branches", block_levels)
     height = F.when(F.col("size") > 1, F.length(F.bin(F.col("size") - 1))).otherwise(0)
     tops = nodes.where(F.col("level") == height).select(F.lit(TOP).alias("branch"), F.col("branch").alias("member"), F.col("digest").alias("leaf"))
-    roots = _placed(tops, ["member"], f"{folder}/roots")
-    return Manifest(placed, roots, nodes.unionByName(_grown(roots, f"{folder}/top", block_levels)), block_levels)
+    roots = _placed(*_sorted(tops, ["member"], f"{folder}/roots"))
+    above = roots.select(F.col("member").alias("branch"), F.col("place").alias("top_place"), F.col("size").alias("top_size"))
+    # Leaves learn the place of their branch through the parts: joined by branch, a large one would be in one task.
+    placed = _placed(rows, _stored(parts.join(above, "branch"), f"{folder}/parts"))
+    return Manifest(placed, nodes.unionByName(_grown(roots, f"{folder}/top", block_levels)), block_levels)
 
 
 def missing_nodes(places: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -190,8 +195,7 @@ def with_proofs(manifest: Manifest, leaves: DataFrame, folder: str) -> DataFrame
     A proof lists, from the leaf up to the root, what stands beside the way: ``left`` or ``right``, or neither where
     a node has no neighbour. The list of fetched nodes is written below ``folder``, a new one.
     """
-    tops = manifest.roots.select(F.col("member").alias("branch"), F.col("place").alias("top_place"), F.col("size").alias("top_size"))
-    leaves = leaves.join(tops, "branch").withColumn("block", _block(manifest.block_levels))
+    leaves = leaves.withColumn("block", _block(manifest.block_levels))
     wanted = _stored(leaves.select("branch", "block", "place", "size", "top_place", "top_size").groupBy("branch", "block").applyInArrow(
         _wanted, "branch string, level int, place long, for_branch string, for_block long"), f"{folder}/wanted")
     # New names, since both sides of the grouping below come from the same leaves.
