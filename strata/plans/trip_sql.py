@@ -59,6 +59,12 @@ SELECT VendorID, strftime(tpep_pickup_datetime, '%Y%m%d') AS shortpickupdate,
        CASE WHEN h.day IS NULL THEN 'WorkingDay' ELSE 'Holiday' END AS IsHoliday
 FROM valid v LEFT JOIN us_days h ON CAST(v.tpep_pickup_datetime AS DATE) = h.day"""
 
+TRIP_FACT_BY_MONTH_SQL = TRIP_FACT_SQL.replace("IsHoliday\nFROM", """IsHoliday,
+       strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+       CASE WHEN strftime(tpep_pickup_datetime, '%Y-%m') IN (
+         SELECT strftime(tpep_pickup_datetime, '%Y-%m') FROM valid WHERE file_name LIKE '%2024%') THEN 2 ELSE 1 END AS run
+FROM""")
+
 HOLIDAY_DIM_SQL = """
 SELECT *, strftime(date, '%Y%m%d') AS shortdate, strftime(date, '%Y-%m-%d') AS onlyDate
 FROM holidays

@@ -63,15 +63,14 @@ def test_incremental_load_matches_brute_force(spark, duck, sf001):
     assert got == want
 
 
-def test_reload_equals_single_load_and_is_stable(spark, sf001):
+def test_reload_equals_single_load_and_is_stable(spark, sf001, tmp_path):
     once = incremental.incremental_load(spark, sf001)
-    name = "trips_reload_stability"
-    twice = incremental.incremental_reload(spark, sf001, table=name)
+    target = str(tmp_path / "trips")
+    twice = incremental.incremental_reload(spark, sf001, target=target)
     assert sorted(r.hash_key for r in twice.select("hash_key").collect()) == \
         sorted(r.hash_key for r in once.select("hash_key").collect())
     before = sorted(map(tuple, twice.collect()))
-    again = incremental.load_distinct(spark, incremental.fingerprinted_trips(spark, sf001, incremental.SECOND_RUN_KEYWORDS),
-                                      name, f"{spark.sparkContext.getCheckpointDir()}/{name}_again")
+    again = incremental.load_distinct(spark, incremental.fingerprinted_trips(spark, sf001, incremental.SECOND_RUN_KEYWORDS), target)
     assert sorted(map(tuple, again.collect())) == before
 
 
