@@ -50,10 +50,15 @@ def tag_source_name(df: DataFrame, column: str = SOURCE_COLUMN) -> DataFrame:
 
 
 def tag_source_path(df: DataFrame, column: str = SOURCE_COLUMN) -> DataFrame:
-    """Add ``column`` holding each row's full source path, only if absent."""
+    """Add ``column`` holding the full path of each row's source file, only if absent.
+
+    A file written as a folder of parts is named by the folder. Paths of the local file system start with one slash.
+    """
     if column in df.columns:
         return df
-    return df.withColumn(column, F.col("_metadata.file_path"))
+    # Spark reports paths URL-encoded, but with plus signs as they are.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return df.withColumn(column, F.regexp_replace(F.regexp_replace(path, "^file:/+", "/"), "/part-[^/]*$", ""))
 
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:

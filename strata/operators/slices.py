@@ -79,17 +79,18 @@ def replace_slices(spark: SparkSession, root: str, rows: DataFrame, column: str,
     return run
 
 
-def merge_slices(spark: SparkSession, root: str, incoming: DataFrame, column: str,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame], sources: Iterable[str] = ()) -> str:
-    """Rewrite the slices that ``incoming`` has rows for as ``merge(current rows, incoming rows)``.
+def merge_slices(spark: SparkSession, root: str, incoming: DataFrame, schema: T.StructType, column: str,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame], sources: Iterable[str] = (),
+                 also: Iterable[str] = ()) -> str:
+    """Rewrite the slices that ``incoming`` has rows for (and those of ``also``) as ``merge(current rows, incoming rows)``.
 
-    The incoming rows are written once below ``root`` and read for each use.
+    ``schema`` describes the stored rows without ``column``. The incoming rows are written once below ``root`` and
+    read for each use.
     """
     staged = f"{root}/incoming/{uuid.uuid4().hex}"
     write_new(incoming, staged)
     incoming = spark.read.schema(incoming.schema).parquet(staged)
-    touched = [row[0] for row in incoming.select(column).distinct().collect()]
-    schema = T.StructType([f for f in incoming.schema.fields if f.name != column])
+    touched = sorted({row[0] for row in incoming.select(column).distinct().collect()} | set(also))
     current = read_slices(spark, root, schema, column, only=touched).drop(RUN_COLUMN)
     return replace_slices(spark, root, merge(current, incoming), column, touched, sources)
 
@@ -102,4 +103,5 @@ def upsert_slices(spark: SparkSession, root: str, incoming: DataFrame, keys: Seq
     def merge(current: DataFrame, rows: DataFrame) -> DataFrame:
         return current.join(rows.select(*keys), list(keys), "left_anti").select(*rows.columns).unionByName(rows)
 
-    return merge_slices(spark, root, incoming, column, merge)
+    schema = T.StructType([f for f in incoming.schema.fields if f.name != column])
+    return merge_slices(spark, root, incoming, schema, column, merge)
