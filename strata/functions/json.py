@@ -28,9 +28,15 @@ def decode_json(df: DataFrame, body_col: str, schema: T.StructType, keep: Sequen
 
 
 def is_valid_json(col: str | Column) -> Column:
-    """True when the text parses as JSON."""
+    """True when the text is one JSON value and nothing else. Repeated keys are allowed.
+
+    Spark's parser stops behind the first value. So the text is parsed as the only item of a list and
+    again as the only value of an object: text behind the value can close or continue one of them, never both.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c).isNotNull()
+    parses = lambda text, schema: F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}).isNotNull()
+    listed, named = F.concat(F.lit("["), c, F.lit("]")), F.concat(F.lit('{"value":'), c, F.lit("}"))
+    return parses(listed, "array<string>") & parses(named, "map<string,string>")
 
 
 def encode_json(df: DataFrame, cols: Sequence[str], out: str = "body") -> DataFrame:

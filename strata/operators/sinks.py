@@ -23,15 +23,16 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 
-def write_partitioned(df: DataFrame, root: str, cols: Sequence[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, root: str, cols: Sequence[str], mode: str = "overwrite", dealt: bool = False) -> None:
     """Write one folder per value of ``cols`` under ``root``.
 
     Rows are rebalanced on the partition columns first, so each folder gets
     few files; adaptive execution splits a partition holding a hot value into
     several tasks instead of sending it to one. In overwrite mode only the
     folders present in ``df`` are replaced (dynamic partition overwrite).
+    With ``dealt``, the rows are written as the caller has dealt them to tasks.
     """
-    writer = (df.hint("rebalance", *cols).write.mode(mode)
+    writer = ((df if dealt else df.hint("rebalance", *cols)).write.mode(mode)
               .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
               .partitionBy(*cols))
     if mode == "overwrite":
@@ -58,9 +59,19 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
-    """Append rows into one folder per key value."""
-    write_partitioned(df, path, cols, mode="append")
+def with_folder_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add a copy ``<name>_folder`` of each text column, to name folders by.
+
+    A folder name can't tell an empty text from NULL: both are ``none`` in the copy. The exact value stays in the files.
+    """
+    return df.select("*", *(F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("none")).alias(f"{c}_folder") for c in cols))
+
+
+def append_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "append") -> None:
+    """Add rows in one folder per value of the text columns ``cols``, which also stay in the files."""
+    folders = [f"{c}_folder" for c in cols]
+    (with_folder_columns(df, cols).hint("rebalance", *folders).write.mode(mode)
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*folders).parquet(path))
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

@@ -64,14 +64,15 @@ def read_slices(spark: SparkSession, root: str, schema: T.StructType, column: st
 
 
 def replace_slices(spark: SparkSession, root: str, rows: DataFrame, column: str, slices: Iterable[str],
-                   sources: Iterable[str] = ()) -> str:
+                   sources: Iterable[str] = (), dealt: bool = False) -> str:
     """Make ``rows`` the new content of ``slices`` and publish the result; return the run's id.
 
     All rows must belong to one of ``slices``, whose names are neither null nor empty. A slice without rows becomes
-    empty. ``sources`` are the files that the table now holds. A failed write is never published.
+    empty. ``sources`` are the files that the table now holds. A failed write is never published. ``dealt`` is that of
+    ``write_partitioned``.
     """
     before, run = read_version(spark, root), new_run_id()
-    write_partitioned(rows, f"{root}/data/{RUN_COLUMN}={run}", [column], mode="errorifexists")
+    write_partitioned(rows, f"{root}/data/{RUN_COLUMN}={run}", [column], "errorifexists", dealt)
     held = {**before.slices, **dict.fromkeys(slices, run)}
     record = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc), held, sorted(sources))], _RECORD)
     # A single file, so that the record appears as a whole.

@@ -34,6 +34,7 @@ from strata.operators.sinks import create_if_absent, merge_upsert
 from strata.session import prepare, run_folder
 from strata.sources.files import read_table
 from strata.sources.messages import stream_from_time, stream_table
+from strata.streaming.compaction import compact, files_per_key, read_compacted
 from strata.streaming.sinks import BatchWriter, drain, read_batches, start_append
 from strata.schemas import FLIGHT_COLUMNS, FLIGHT_REQUIRED, FLIGHT_SCHEMA, MESSAGE_ENVELOPE
 
@@ -89,6 +90,12 @@ def start_flight_ingest(spark: SparkSession, data_dir: str, target: str, checkpo
     stream = stream_table(spark, data_dir, "flight_messages", MESSAGE_ENVELOPE, max_files_per_trigger)
     if start is not None:
         stream = stream_from_time(stream, start)
+    return append_flights(stream, target, checkpoint, trigger, after_write, quarantine)
+
+
+def append_flights(stream: DataFrame, target: str, checkpoint: str, trigger: str = "availableNow", after_write=None,
+                   quarantine: bool = True):
+    """Start decoding a message stream of any source into the flight table at ``target`` (see ``start_flight_ingest``)."""
     sides = {"quarantine": quarantined_messages} if quarantine else {}
     writer = BatchWriter(target, partition_by=[PARTITION_COLUMN], transform=decode_flights,
                          side_outputs=sides, after_write=after_write)
@@ -96,8 +103,23 @@ def start_flight_ingest(spark: SparkSession, data_dir: str, target: str, checkpo
 
 
 def read_flight_table(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested flight table with its declared schema (fields, then envelope)."""
-    return read_batches(spark, target, FLIGHT_TABLE_SCHEMA)
+    """The ingested flight table with its declared schema (fields, then envelope), compacted or not."""
+    return read_compacted(spark, target, FLIGHT_TABLE_SCHEMA, PARTITION_COLUMN)
+
+
+def compact_flights(spark: SparkSession, target: str) -> DataFrame:
+    """Merge the small files of the flight table at ``target``; return the rows and files of each departure airport.
+
+    Readers see the same rows before, during and after, and the ingest goes on from its checkpoint.
+    """
+    table = (spark, target, FLIGHT_TABLE_SCHEMA, PARTITION_COLUMN)
+    # Both plans name the files that they count, and the compaction deletes none.
+    before = files_per_key(*table).select(PARTITION_COLUMN, F.col("files").alias("files_before"))
+    compact(*table)
+    after = files_per_key(*table).select(F.col(PARTITION_COLUMN).alias("_airport"), F.col("rows").alias("flights"),
+                                         F.col("files").alias("files_after"))
+    return before.join(after, F.col(PARTITION_COLUMN).eqNullSafe(F.col("_airport"))).select(
+        PARTITION_COLUMN, "flights", "files_before", "files_after")
 
 
 def ingested_flights(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
@@ -165,6 +187,35 @@ def current_flights(flights: DataFrame) -> DataFrame:
     return latest_per_key(keyed, FLIGHT_KEY, DELIVERY_ORDER)
 
 
+def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight with the flight before it by the same aircraft: minutes on the ground, and whether a flight is missing.
+
+    A flight is missing if the aircraft departs from another airport than it arrived at. ``ground_min`` is negative
+    where two flights overlap.
+    """
+    return turnarounds(current_flights(ingested_flights(spark, data_dir)))
+
+
+def turnarounds(flights: DataFrame) -> DataFrame:
+    """Pair each flight with the one before (see ``aircraft_turnarounds``); ``flights`` has one row per flight.
+
+    Neighbours are found within an aircraft's months, and the first flight of a month follows the last one of the
+    month before it with flights. So no task needs all flights of an aircraft.
+    """
+    ended, month = F.struct("lastSeen", "estArrivalAirport"), F.date_format(first_seen_time(), "yyyy-MM").alias("_month")
+    flights = flights.select("*", month)
+    lasts = flights.groupBy("icao24", "_month").agg(F.max(F.struct("firstSeen", ended.alias("ended"))).alias("_last"))
+    lasts = lasts.select("icao24", "_month", F.lag("_last.ended").over(Window.partitionBy("icao24").orderBy("_month")).alias("_earlier"))
+    within = F.lag(ended).over(Window.partitionBy("icao24", "_month").orderBy("firstSeen"))
+    paired = flights.withColumn("_within", within).join(lasts, ["icao24", "_month"])
+    before = F.coalesce("_within", "_earlier").alias("before")
+    return paired.select("icao24", "firstSeen", PARTITION_COLUMN, before).filter(F.col("before").isNotNull()).select(
+        "icao24", "firstSeen", F.col("before.lastSeen").alias("previous_lastSeen"),
+        ((F.col("firstSeen").cast("long") - F.col("before.lastSeen")) / 60).alias("ground_min"),
+        F.col("before.estArrivalAirport").alias("arrived_at"), F.col(PARTITION_COLUMN).alias("departed_from"),
+        (F.col("before.estArrivalAirport") != F.col(PARTITION_COLUMN)).alias("flight_missing"))
+
+
 def first_seen_time(col: str = "firstSeen") -> Column:
     return F.timestamp_seconds(F.col(col).cast("bigint"))
 

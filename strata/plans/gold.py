@@ -8,7 +8,7 @@ new ones, and a failed refresh publishes nothing and re-raises.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from strata.operators.publish import (
     publish_tables,
     read_published,
     row_counts,
+    run_history,
     table_path,
 )
 from strata.plans.trips import (
@@ -91,9 +92,9 @@ def gold_builders(spark: SparkSession, data_dir: str, as_of: dt.datetime,
 
 
 def publish_gold(spark: SparkSession, gold_root: str, tables: Mapping[str, Callable[[], DataFrame]],
-                 run_id: str | None = None) -> str:
+                 run_id: str | None = None, as_of: dt.datetime | None = None) -> str:
     """Write all tables of one gold run and publish them together; return the run id."""
-    return publish_tables(spark, gold_root, tables, run_id)
+    return publish_tables(spark, gold_root, tables, run_id, as_of=as_of)
 
 
 def current_gold_run(spark: SparkSession, gold_root: str) -> str | None:
@@ -111,10 +112,22 @@ def refresh_gold(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAUL
     """Rebuild all five gold tables as one unit and report each table's rows."""
     prepare(spark)
     root = gold_root or run_folder(spark, "gold")
-    run = publish_gold(spark, root, gold_builders(spark, data_dir, as_of))
+    run = publish_gold(spark, root, gold_builders(spark, data_dir, as_of), as_of=as_of)
     return row_counts(spark, {name: table_path(root, run, name) for name in GOLD_TABLES})
 
 
+def gold_run_history(spark: SparkSession, data_dir: str, gold_root: str | None = None,
+                     runs: Sequence[dt.datetime] = (dt.datetime(2024, 1, 1), DEFAULT_AS_OF)) -> DataFrame:
+    """Refresh gold once for each date of ``runs``, and list all published runs with the rows of their tables.
+
+    ``read_gold`` with a ``run_id`` pins a reader to that run.
+    """
+    root = gold_root or run_folder(spark, "gold")
+    for as_of in runs:
+        refresh_gold(spark, data_dir, as_of, root)
+    return run_history(spark, root).drop("run_id")
+
+
 def enriched_trip_fact(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The gold fact with payment, rate-code and pickup/drop-off zone labels.
 

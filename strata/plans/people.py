@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from strata.functions.csvline import csv_field_count, parse_people_line
 from strata.functions.dates import with_ingest_time
 from strata.operators.conform import with_path_basename
+from strata.operators.publish import publish_tables, read_published
 from strata.session import prepare
 from strata.sources.files import read_table
 from strata.sources.messages import stream_csv
@@ -25,12 +26,6 @@ PEOPLE_TABLE_SCHEMA = T.StructType(list(PEOPLE_SCHEMA.fields) + [
     T.StructField("fileName", T.StringType()),
     T.StructField("current_timestamp", T.TimestampType()),
 ])
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("Country", T.StringType()),
-    T.StructField("people", T.LongType()),
-    T.StructField("with_age", T.LongType()),
-    T.StructField("avg_age", T.DoubleType()),
-])
 
 
 def people_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,20 +71,20 @@ def country_counts_stream(spark: SparkSession, source_dir: str, target: str, che
     """Running people counts per country, kept by a streaming aggregation.
 
     State is one row per country; each micro-batch publishes the complete
-    counts over the previous result. Returns the published counts after
-    draining the folder.
+    counts under ``target``, and readers keep the previous ones until then.
+    Returns the published counts after draining the folder.
     """
     rows = people_stream(spark, source_dir)
     counts = rows.groupBy("Country").agg(F.count(F.lit(1)).alias("people"), F.count("Age").alias("with_age"),
                                          F.avg("Age").alias("avg_age"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        publish_tables(spark, target, {"country_counts": lambda: batch})
 
     query = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
              .foreachBatch(publish).trigger(availableNow=True).start())
     drain(query)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(target)
+    return read_published(spark, target, "country_counts")
 
 
 def csv_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from strata.operators.sinks import append_table, read_partitioned, write_new, wr
 from strata.schemas import BRONZE_SCHEMA, SOURCE_COLUMN, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TABLES
 from strata.session import prepare, run_folder
 from strata.sources.files import read_table, select_files
-from strata.sources.raw_files import conform_files, list_files
+from strata.sources.raw_files import conform_files, list_files, schema_drift
 
 # Monthly files are selected by the years in their names.
 DEFAULT_KEYWORDS = tuple(str(y) for y in range(2015, 2025))
@@ -225,6 +225,11 @@ def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("months_late") >= 1))
 
 
+def trip_schema_drift(spark: SparkSession, raw_root: str, keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Where the selected monthly files of a raw folder depart from the trip contract (see ``schema_drift``)."""
+    return schema_drift(spark, list_files(spark, raw_root, keywords), TRIP_SCHEMA)
+
+
 def raw_files_to_bronze(spark: SparkSession, raw_root: str, bronze_root: str | None = None,
                         keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Conform the monthly files of a raw folder into per-file bronze folders.

@@ -19,12 +19,8 @@ def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, file_
     new file is picked up once, and the offsets of the files already read are
     kept in the query's checkpoint.
     """
-    reader = spark.readStream.schema(schema)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    options = {"pathGlobFilter": file_filter, "maxFilesPerTrigger": max_files_per_trigger}
+    return stream_messages(spark, "parquet", {name: str(value) for name, value in options.items() if value}, folder, schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
@@ -44,14 +40,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     return stream_parquet(spark, path, schema, None, max_files_per_trigger)
 
 
-def stream_messages(spark: SparkSession, fmt: str, options: dict[str, str], path: str | None = None) -> DataFrame:
+def stream_messages(spark: SparkSession, fmt: str, options: dict[str, str], path: str | None = None,
+                    schema: T.StructType | None = None) -> DataFrame:
     """Read a message stream of any Spark source and normalise it to ``(body, enqueued_time)``.
 
     Broker connectors (for example ``kafka``) expose the payload as ``value``
     and the broker time as ``timestamp``; file-backed logs already carry
-    ``body`` and ``enqueued_time``. Other columns pass through.
+    ``body`` and ``enqueued_time``. Other columns pass through. File sources need a ``schema``.
     """
     reader = spark.readStream.format(fmt).options(**options)
+    reader = reader.schema(schema) if schema is not None else reader
     df = reader.load(path) if path else reader.load()
     if "body" not in df.columns and "value" in df.columns:
         df = df.withColumnRenamed("value", "body")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.sinks import MAX_RECORDS_PER_FILE
+from strata.operators.sinks import append_partitioned, overwrite_parquet
 
 BATCH_COLUMN = "batch_id"
 
@@ -25,7 +25,7 @@ BATCH_COLUMN = "batch_id"
 class BatchWriter:
     """``foreachBatch`` callback writing each micro-batch idempotently by batch id.
 
-    ``partition_by`` columns become folders inside the batch folder; rows are
+    Each value of the ``partition_by`` text columns gets a folder inside the batch folder; rows are
     rebalanced on them first so each key value is written by few tasks, while
     adaptive execution splits a key that holds a large share of the batch.
     ``side_outputs`` maps a sub-folder name to a function selecting extra rows
@@ -44,11 +44,9 @@ class BatchWriter:
 
     def write(self, df: DataFrame, path: str) -> None:
         if self.partition_by:
-            df = df.hint("rebalance", *self.partition_by)
-        writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
+            append_partitioned(df, path, self.partition_by, mode="overwrite")
+        else:
+            overwrite_parquet(df, path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         reused = bool(self.side_outputs)
@@ -105,15 +103,12 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQue
     return query
 
 
-def read_batches(spark: SparkSession, target: str, schema: T.StructType,
-                 partition_types: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Read a batch-folder table back with its declared schema (without ``batch_id``).
+def read_batches(spark: SparkSession, target: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """Read a batch-folder table back with its declared schema (without ``batch_id``), or only batches ``after`` one.
 
-    Partition columns are declared too, so a text key such as ``007`` keeps
-    its type. A target that has received no batch reads as empty.
+    A target that has received no batch reads as empty.
     """
-    parts = partition_types or {}
-    fields = list(schema.fields) + [T.StructField(c, t) for c, t in parts.items() if c not in schema.fieldNames()]
+    fields = list(schema.fields)
     full = T.StructType(fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         df = spark.read.schema(full).option("basePath", target).parquet(target)
@@ -122,7 +117,7 @@ def read_batches(spark: SparkSession, target: str, schema: T.StructType,
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], T.StructType(fields))
         raise
-    return df.select(*[f.name for f in fields])
+    return df.filter(F.col(BATCH_COLUMN) > after).select(*[f.name for f in fields])
 
 
 def stream_rebalance(stream: DataFrame, n: int | None = None, cols: Sequence[str] = ()) -> DataFrame:
