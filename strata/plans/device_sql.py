@@ -36,3 +36,5 @@ r AS (SELECT * FROM clean WHERE temperature IS NOT NULL),
 s AS (SELECT id, avg(temperature) AS m, stddev_pop(temperature) AS sd FROM r GROUP BY id)
 SELECT r.id, r."timestamp", r.temperature, s.m AS mean_temperature, (r.temperature - s.m) / s.sd AS z
 FROM r JOIN s USING (id) WHERE s.sd > 0 AND abs(r.temperature - s.m) > 3 * s.sd"""
+
+DEVICE_MESSAGE_DEDUP_SQL = "SELECT DISTINCT partition_id, sequence_number, enqueued_time, event_hub, body FROM device_messages"

@@ -108,3 +108,20 @@ SELECT """ + FLIGHT_COLUMNS_SQL + """, enqueued_time FROM merged"""
 
 DEPARTURE_COUNTS_SQL = "WITH " + CURRENT_FLIGHTS + """
 SELECT estDepartureAirport, count(*) AS n FROM current WHERE estDepartureAirport IS NOT NULL GROUP BY 1"""
+
+TURNAROUNDS_SQL = "WITH " + CURRENT_FLIGHTS + """
+SELECT icao24, firstSeen, previous_lastSeen, (firstSeen - previous_lastSeen) / 60.0 AS ground_min, arrived_at,
+       estDepartureAirport AS departed_from, arrived_at <> estDepartureAirport AS flight_missing
+FROM (SELECT *, lag(lastSeen) OVER w AS previous_lastSeen, lag(estArrivalAirport) OVER w AS arrived_at,
+             row_number() OVER w AS nth FROM current WINDOW w AS (PARTITION BY icao24 ORDER BY firstSeen))
+WHERE nth > 1"""
+
+RECORD_HISTORY_SQL = "WITH " + DECODED_FLIGHTS + """,
+single AS (SELECT * FROM decoded WHERE icao24 IS NOT NULL AND firstSeen IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY icao24, firstSeen, enqueued_time
+                                      ORDER BY partition_id DESC, sequence_number DESC) = 1),
+marked AS (SELECT *, row(""" + FLIGHT_COLUMNS_SQL + """) AS record FROM single),
+opening AS (SELECT * FROM marked QUALIFY row_number() OVER w = 1 OR record IS DISTINCT FROM lag(record) OVER w
+            WINDOW w AS (PARTITION BY icao24, firstSeen ORDER BY enqueued_time))
+SELECT """ + FLIGHT_COLUMNS_SQL + """, enqueued_time AS valid_from,
+       lead(enqueued_time) OVER (PARTITION BY icao24, firstSeen ORDER BY enqueued_time) AS valid_to FROM opening"""

@@ -230,3 +230,6 @@ dim AS (""" + HOLIDAY_DIM_SQL + """)
 SELECT dim.onlyDate AS holiday_date, dim.holidayName, dim.isPaidTimeOff, coalesce(daily.trips, 0) AS trips,
        CAST(coalesce(daily.fare, 0) AS DECIMAL(28,2)) AS fare, daily.distance / daily.trips AS avg_distance
 FROM dim LEFT JOIN daily ON dim.onlyDate = daily.d"""
+
+GOLD_RUN_HISTORY_SQL = "SELECT 2 AS run, TIMESTAMP '2025-01-01' AS as_of, *, true AS is_current FROM (" + GOLD_COUNTS_SQL + """)
+UNION ALL SELECT 1, TIMESTAMP '2024-01-01', *, false FROM (""" + GOLD_COUNTS_SQL.replace("2025-01-01", "2024-01-01") + ")"

@@ -139,7 +139,7 @@ def test_flight_table_is_partitioned_by_departure_airport_on_disk(spark, sf001):
     paths = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(target).select("path").collect()]
     data = [p for p in paths if p.endswith(".parquet")]
-    assert data and all("/batch_id=" in p and "/estDepartureAirport=" in p for p in data)
-    assert any("estDepartureAirport=__HIVE_DEFAULT_PARTITION__" in p for p in data)
+    assert data and all("/batch_id=" in p and "/estDepartureAirport_folder=" in p for p in data)
+    assert any("estDepartureAirport_folder=none" in p for p in data)
     table = flights.read_flight_table(spark, target)
     assert table.filter(F.col("estDepartureAirport").isNull()).count() > 0
