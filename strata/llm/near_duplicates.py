@@ -7,9 +7,9 @@ of a pair's union estimates its similarity, and the full shingle sets confirm ev
 Documents with equal shingle sets are handled as one. In a list, each document is first paired
 with the most typical one only: the one whose values most others share, such as the original
 that the rest were edited from. That joins large groups of copies with one pair per document.
-Sets that still share a list with another group are compared by their rarest shingles. Similar
-sets have most shingles in common, so the rare end of both must meet. Copies with too many edits
-of their own meet nobody there, however large the group that they were copied from.
+Sets that still share a list with another group are compared by how they differ from its most
+typical document: similar ones share most of their edits. Copies with edits of their own have none in
+common and meet nobody, however large the group that they were copied from.
 """
 
 from __future__ import annotations
@@ -153,22 +153,57 @@ def _inverted_lists(sets: DataFrame) -> DataFrame:
     return found.select("set_id", "score", F.explode(kept).alias("l")).select("set_id", "l.value", "score")
 
 
-def _rare_shingles(texts: DataFrame) -> DataFrame:
-    """``value, set_id, root, size, rest``: the rarest shingles of each set, as far as other sets hold them.
+def _compared(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``set_id, leader, own, lead, edits``: how the members of each list differ from its most typical one, by all shingles.
 
-    ``rest`` counts the set's shared shingles from this one on. A pair whose first common shingle
-    this is has at most that many in common, so a set needs no shingle with too small a rest.
+    The leader is the set whose shingles most others have. Of copies with edits, that is the original if it is there.
     """
-    values = texts.select("set_id", "root", _shingle_set("text").alias("shingles")).select(
-        "set_id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
-    ranked = _rare_first(values).select("set_id", "root", "size", F.size("lists").alias("shared"),
-                                        F.posexplode("lists").alias("at", "l"))
-    return ranked.select("l.value", "set_id", "root", "size", (F.col("shared") - F.col("at")).alias("rest")).where(
-        100 * F.col("rest") >= MIN_SIMILARITY_PERCENT * F.col("size"))
+    values = shingles.select("set_id", F.explode("shingles").alias("value"))
+    scores = values.join(values.groupBy("value").agg(F.count("*").alias("n")), "value").groupBy("set_id").agg(F.sum("n").alias("score"))
+    leaders = members.join(scores, "set_id").groupBy("value").agg(F.max(F.struct("score", "set_id"))["set_id"].alias("leader"))
+    pairs = members.join(leaders, "value").where("set_id != leader").select("set_id", "leader").distinct()
+    named = lambda side: shingles.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_shingles"))
+    own, lead = F.col("set_id_shingles"), F.col("leader_shingles")
+    edits = F.array_union(F.array_except(own, lead), F.array_except(lead, own))
+    return pairs.join(named("set_id"), "set_id").join(named("leader"), "leader").select(
+        "set_id", "leader", F.size(own).alias("own"), F.size(lead).alias("lead"), edits.alias("edits"))
+
+
+def _clues(compared: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``value, set_id, root, need, least``: what a set has in common with any similar set of another group.
+
+    Two members of different groups aren't both similar to their leader, so if they are similar to each other, they have
+    edits of it in common: shingles that both lack or both added. For a set near its leader the values are these edits, else
+    its own shingles. By the triangle inequality of Jaccard distances, a set with half of its leader
+    (by similarity) is only similar to sets with a quarter; so every similar pair can meet in one of the two ways.
+
+    A similar pair has at least ``(need + need) / 14`` values in common, and each of its sets at least ``least``.
+    """
+    near = compared.where("3 * (own + lead) >= 5 * size(edits)").select(
+        "set_id", "root", "leader", F.expr("7 * size(edits) - own").alias("need"),
+        # The first case is a set that isn't similar to its leader. The other one can only meet such sets.
+        F.expr("if(7 * size(edits) > own + lead, (7 * size(edits) - own - lead) / 8, (7 * size(edits) - own + lead) / 14)").alias("least"),
+        F.explode("edits").alias("edit")).withColumn("value", F.xxhash64("leader", "edit")).drop("edit")
+    far = compared.where("own + lead < 3 * size(edits)").select("set_id", "root").distinct().join(shingles, "set_id").select(
+        "set_id", "root", F.lit(0).cast("long").alias("leader"), F.expr("6 * size(shingles)").alias("need"),
+        F.expr("size(shingles) * 0.75D").alias("least"), F.explode("shingles").alias("value"))
+    return near.unionByName(far)
+
+
+def _rare_clues(clues: DataFrame) -> DataFrame:
+    """``value, set_id, root, need, rest``: the rarest clues of each set, as far as other sets have them.
+
+    ``rest`` counts the set's shared clues from this one on. A pair whose first common clue this is has at most that many
+    in common, so a set needs no clue with too small a rest.
+    """
+    ranked = _rare_first(clues).select("set_id", "root", "need", "least", F.size("lists").alias("shared"),
+                                       F.posexplode("lists").alias("at", "l"))
+    return ranked.select("l.value", "set_id", "root", "need", (F.col("shared") - F.col("at")).alias("rest"), "least").where(
+        "rest >= least").drop("least")
 
 
 def _across_groups(rare: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of sets from different groups that may have enough shingles in common.
+    """Pairs ``a, b`` of sets from different groups that may have enough clues in common.
 
     One of the two is outside the largest group of their list, so members of that group are
     never paired with each other.
@@ -176,25 +211,32 @@ def _across_groups(rare: DataFrame) -> DataFrame:
     by_root = rare.groupBy("value", "root").agg(F.count("*").alias("n"))
     largest = by_root.groupBy("value").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots"))
     rare = rare.join(largest.where("roots > 1").drop("roots"), "value")
-    left, right = (rare.select("value", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "size", "rest", "main")))
+    left, right = (rare.select("value", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "need", "rest", "main")))
                    for x in "ab")
-    common, sizes = F.least("rest_a", "rest_b"), F.col("size_a") + F.col("size_b")
     pairs = left.where("root_a != main_a").join(right, "value").where(
-        F.expr("root_a != root_b AND (root_b = main_b OR set_id_a < set_id_b)")
-        & ((100 + MIN_SIMILARITY_PERCENT) * common >= MIN_SIMILARITY_PERCENT * sizes))
+        "root_a != root_b AND (root_b = main_b OR set_id_a < set_id_b) AND 14 * least(rest_a, rest_b) >= need_a + need_b")
     return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One text for each key, also where rows repeat."""
+    return texts.join(keys, "key", "left_semi").dropDuplicates(["key"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """The pairs ``a, b`` of set ids that pass the estimate and then the exact comparison."""
     named = lambda table, side: table.select(*(F.col(c).alias(f"{c}_{side}") for c in table.columns))
     pairs = pairs.select(F.col("a").alias("set_id_a"), F.col("b").alias("set_id_b"))
     for side in ("a", "b"):
         pairs = pairs.join(named(sets, side), f"set_id_{side}")
-    likely = pairs.where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= MIN_ESTIMATE).drop("sketch_a", "sketch_b")
+    likely = _save(pairs.where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= MIN_ESTIMATE).select(
+        "set_id_a", "set_id_b", "key_a", "key_b"), f"{folder}/likely")
+    compared = likely
     for side in ("a", "b"):
-        likely = likely.join(named(texts, side), f"key_{side}")
-    return likely.where(_are_similar("text_a", "text_b")).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+        chosen = _texts_of(texts, likely.select(F.col(f"key_{side}").alias("key")))
+        compared = compared.join(named(chosen, side), f"key_{side}")
+    similar = compared.where(_are_similar("text_a", "text_b")).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+    return _save(similar, f"{folder}/links")
 
 
 def _save(table: DataFrame, folder: str) -> DataFrame:
@@ -223,13 +265,19 @@ def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     leaders = lists.groupBy("value").agg(F.max(F.struct("score", "set_id")).alias("leader"))
     first = lists.join(leaders, "value").where("set_id != leader.set_id").select(
         F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).distinct()
-    links = _save(_confirmed(first, sets, texts), f"{folder}/first_links")
+    links = _confirmed(first, sets, texts, f"{folder}/first")
     placed = lists.join(_roots(links), "set_id", "left").select("value", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    unsettled = placed.join(mixed, "value", "left_semi").select("set_id", "root").distinct()
-    unsettled = texts.join(unsettled.join(sets.select("set_id", "key"), "set_id"), "key")
-    across = _across_groups(_save(_rare_shingles(unsettled), f"{folder}/rare_shingles"))
-    more = _save(_confirmed(across.join(first, ["a", "b"], "left_anti"), sets, texts), f"{folder}/more_links")
+    members = _save(placed.join(mixed, "value").select("value", "set_id"), f"{folder}/members")
+    unsettled = members.select("set_id").distinct().join(sets.select("set_id", "key"), "set_id")
+    shingles = _save(_texts_of(texts, unsettled).join(unsettled, "key").select("set_id", _shingle_set("text").alias("shingles")),
+                     f"{folder}/shingles")
+    compared = _save(_compared(members, shingles), f"{folder}/compared")
+    links = links.union(compared.where("7 * size(edits) <= own + lead").select("set_id", "leader"))
+    rooted = compared.join(_roots(links), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    clues = _clues(rooted, shingles)
+    across = _across_groups(_save(_rare_clues(clues), f"{folder}/clues"))
+    more = _confirmed(across.join(first, ["a", "b"], "left_anti"), sets, texts, f"{folder}/across")
 
     groups = sets.join(_roots(links.union(more)), "set_id", "left").select(
         "set_id", "id", F.coalesce("root", "set_id").alias("group"))

@@ -102,3 +102,19 @@ def test_cut_copies_at_the_lowest_similarity(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = near_duplicates.with_groups(docs).collect()
     assert [r.doc_id for r in found if r.duplicates.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_candidates_grow_with_the_copies_not_with_their_pairs(spark, monkeypatch):
+    """Copies with edits of their own are hardly ever compared with each other, and repeated rows without an id are one text."""
+    pairs = []
+    across = near_duplicates._across_groups
+    monkeypatch.setattr(near_duplicates, "_across_groups", lambda clues: pairs.append(across(clues)) or pairs[-1])
+    draw, base, rows = random.Random(3), [f"w{i}" for i in range(150)], []
+    for i in range(800):
+        words = list(base)
+        for _ in range(draw.randint(0, 9)):
+            words[draw.randrange(150)] = f"x{draw.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    rows += [(None, " ".join(f"v{i}" for i in range(size))) for size in (100, 103) for _ in range(300)]
+    assert near_duplicates.find_groups(spark.createDataFrame(rows, "doc_id long, text string")).count() > 700
+    assert pairs[0].count() < 800
