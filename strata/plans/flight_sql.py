@@ -121,7 +121,7 @@ single AS (SELECT * FROM decoded WHERE icao24 IS NOT NULL AND firstSeen IS NOT N
            QUALIFY row_number() OVER (PARTITION BY icao24, firstSeen, enqueued_time
                                       ORDER BY partition_id DESC, sequence_number DESC) = 1),
 marked AS (SELECT *, row(""" + FLIGHT_COLUMNS_SQL + """) AS record FROM single),
-opening AS (SELECT * FROM marked QUALIFY row_number() OVER w = 1 OR record IS DISTINCT FROM lag(record) OVER w
-            WINDOW w AS (PARTITION BY icao24, firstSeen ORDER BY enqueued_time))
+opening AS (SELECT * FROM marked WINDOW w AS (PARTITION BY icao24, firstSeen ORDER BY enqueued_time)
+            QUALIFY row_number() OVER w = 1 OR record IS DISTINCT FROM lag(record) OVER w)
 SELECT """ + FLIGHT_COLUMNS_SQL + """, enqueued_time AS valid_from,
        lead(enqueued_time) OVER (PARTITION BY icao24, firstSeen ORDER BY enqueued_time) AS valid_to FROM opening"""
