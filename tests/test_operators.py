@@ -176,12 +176,12 @@ def test_failed_gold_refresh_keeps_previous_tables(spark, tmp_path):
 def test_batch_writer_is_idempotent_and_keeps_null_partitions(spark, tmp_path):
     target = str(tmp_path / "t")
     writer = BatchWriter(target, partition_by=["k"])
-    batch = spark.createDataFrame([("x", 1), (None, 2), ("007", 3)], "k string, v int")
+    batch = spark.createDataFrame([("x", 1), (None, 2), ("007", 3), ("", 5)], "k string, v int")
     writer(batch, 0)
     writer(batch, 0)
     writer(spark.createDataFrame([("x", 4)], "k string, v int"), 1)
-    back = read_batches(spark, target, T.StructType([T.StructField("v", T.IntegerType())]), {"k": T.StringType()})
-    assert sorted((r.k or "", r.v) for r in back.collect()) == [("", 2), ("007", 3), ("x", 1), ("x", 4)]
+    back = read_batches(spark, target, batch.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == [("", 5), ("007", 3), ("x", 1), ("x", 4), (None, 2)]
 
 
 def test_epoch_in_utc(spark):
