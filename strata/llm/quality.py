@@ -3,7 +3,8 @@
 A text's characters and common words are counted into two histograms and compared with those
 of its whole language in the corpus by Jensen-Shannon distance (0: alike, 1: nothing shared).
 Symbol noise, word lists and shouting keep few of a language's function words or shift its
-character classes, whatever the language.
+character classes, whatever the language. A language with too little text to know its words by
+is compared with the others by its share of letters, digits, punctuation and symbols.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ MAX_WORD_DISTANCE = 0.22
 #: Counts of a short text scatter around their language: divided by the root of its words, this is allowed on top.
 SCATTER = 1.5
 
+#: Only a language with this many texts and words is a measure for its texts; otherwise noise would be compared with itself.
+MIN_REFERENCE_TEXTS = 5
+MIN_REFERENCE_WORDS = 1000
+
 #: Frequent function words by language; they make the word histogram.
 COMMON_WORDS = {
     "en": "the of and to in a is that it was for on with as be by are this from at or an not have which",
@@ -84,12 +89,17 @@ def _nearest(histograms: np.ndarray, references: list[np.ndarray]) -> np.ndarray
     return distances[excess.argmin(axis=0), :, np.arange(len(histograms))].T
 
 
+def _signs(histograms: np.ndarray) -> np.ndarray:
+    """Letters of any case and script as one class, beside digits, punctuation and symbols."""
+    return np.concatenate([histograms[..., [0, 1, 6]].sum(axis=-1, keepdims=True), histograms[..., [2, 4, 5]]], axis=-1)
+
+
 def _language(lang_col: str) -> Column:
     return F.nullif(F.trim(lang_col), F.lit(""))
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str | None, np.ndarray]:
-    """Summed histograms of all texts of each language; of the whole corpus, as ``None``, if no text has a language."""
+    """Summed histograms of all texts of each language with enough text; if there is none, of the whole corpus as ``None``."""
 
     def totals(batches):
         sums: dict[str, np.ndarray] = {}
@@ -99,19 +109,29 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
                 found = _histograms(texts, ta.find_words(texts, ta.SPACED_WORDS))
                 own = langs[texts.first:texts.first + len(texts)]
                 for lang in set(own):
-                    sums[lang] = sums.get(lang, 0) + found[own == lang].sum(axis=0)
+                    sums[lang] = sums.get(lang, 0) + np.append(found[own == lang].sum(axis=0), (own == lang).sum())
         rows = [(lang, i, int(n)) for lang, bins in sums.items() for i, n in enumerate(bins) if n]
         names = ("lang", "bin", "n")
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int32(), pa.int64()))], names)
 
     counted = docs.select(F.col(text_col), _language(lang_col)).mapInArrow(totals, "lang string, bin int, n bigint")
-    references: dict[str | None, np.ndarray] = {}
-    # At most one row for each language and bin.
-    for lang, at, n in counted.groupBy("lang", "bin").agg(F.sum("n")).collect():
-        references.setdefault(lang, np.zeros(N_BINS))[at] += n
-    unnamed = references.pop(None, np.zeros(N_BINS))
-    return references or {None: unnamed}
+    # The bin after the last one counts texts.
+    bins = counted.rollup("bin", "lang").agg(F.grouping("lang").alias("whole"), F.sum("n").alias("n")).where("bin IS NOT NULL")
+    enough = bins.groupBy("whole", "lang").agg(
+        F.collect_list(F.struct("bin", "n")).alias("bins"),
+        F.sum(F.when(F.col("bin") == N_BINS, F.col("n"))).alias("texts"),
+        F.sum(F.when(F.col("bin").between(N_CLASSES, N_BINS - 1), F.col("n"))).alias("words")).where(
+        (F.col("whole") == 1) | F.col("lang").isNotNull() & (F.col("texts") >= MIN_REFERENCE_TEXTS)
+        & (F.col("words") >= MIN_REFERENCE_WORDS))
+    references: dict[str | None, np.ndarray] = {None: np.zeros(N_BINS)}
+    for row in enough.collect():
+        histogram = np.zeros(N_BINS + 1)
+        for at, n in row.bins:
+            histogram[at] = n
+        references[row.lang] = histogram[:N_BINS]
+    whole = references.pop(None)
+    return references or {None: whole}
 
 
 def _repeated_words(words: ta.Words, hashes: np.ndarray, n: int) -> np.ndarray:
@@ -156,8 +176,11 @@ def _score(texts: ta.Texts, langs: np.ndarray, references: dict[str, np.ndarray]
     by_class, by_word = np.zeros(n), np.zeros(n)
     for lang in set(langs):
         own = langs == lang
-        compared = [references[lang]] if lang in references else list(references.values())
-        by_class[own], by_word[own] = _nearest(histograms[own], compared)
+        if lang is None or lang in references or None in references:
+            compared = [references[lang]] if lang in references else list(references.values())
+            by_class[own], by_word[own] = _nearest(histograms[own], compared)
+        else:
+            by_class[own] = np.min([_divergence(_signs(histograms[own]), _signs(r)) for r in references.values()], axis=0)
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     scatter = SCATTER / np.sqrt(np.maximum(n_words, 1))
     strays = (by_class > MAX_CHARACTER_DISTANCE + scatter) | (by_word > MAX_WORD_DISTANCE + scatter)
@@ -171,7 +194,8 @@ def with_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     All other columns and repeated rows stay as they are; a column called ``out_col`` is
     replaced. A null text counts as empty and fails. A text of a null or blank language is
-    compared with the language that it is nearest to. Texts under ``MIN_WORDS_FOR_DISTANCE`` words are judged by
+    compared with the language that it is nearest to. A text of a language under ``MIN_REFERENCE_TEXTS`` texts or
+    ``MIN_REFERENCE_WORDS`` words is judged by its signs alone and has a word distance of 0. Texts under ``MIN_WORDS_FOR_DISTANCE`` words are judged by
     the counts alone. The corpus is read twice: for the references, then for the verdicts.
     """
     references = language_references(docs, text_col, lang_col)

@@ -63,6 +63,22 @@ def test_prose_of_any_language_is_kept(spark):
     assert [r.text for r in unnamed.where("NOT quality.kept").collect()] == [noise]
 
 
+def test_noise_is_no_measure_for_itself(spark):
+    # Made-up texts: English prose, two other languages with one text each, and symbol noise of a language of its own.
+    draw = random.Random(8)
+
+    def prose(common, letters, n=300):
+        return " ".join(draw.choice(common.split()) if draw.random() < 0.4 else "".join(draw.choices(letters, k=7))
+                        for _ in range(n))
+
+    english = [(prose(quality.COMMON_WORDS["en"], "abcdeinorst"), "en") for _ in range(20)]
+    rare = [(prose("и в не на что он с как", "абвгдеиклмнопрст"), "ru"), (prose("il di che non per una", "abcdeinorst"), "it")]
+    noise = [" ".join(word + "$#|" for word in prose("a b c", "abcde", n).split()) for n in (300, 5000)]
+    rows = [*english, *rare, (noise[0], None), (noise[1], "xx"), (noise[0], "yy")]
+    found = quality.with_quality(spark.createDataFrame(rows, "text string, lang string")).where("NOT quality.kept")
+    assert sorted(str(r.lang) for r in found.collect()) == ["None", "xx", "yy"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.with_quality(docs).count() == 0
