@@ -23,7 +23,8 @@ _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_HOUSE = re.compile(r"[0-9]{1,5}[A-Za-z]? (?:[A-Z][\w'-]* ){1,4}$")
+_HOUSE_NUMBER = re.compile(r"[0-9]{1,5}[A-Za-z]?\Z")
+_STREET_NAME = re.compile(r"[A-Z][\w'-]*")
 _IBAN = re.compile(r"[ :#.]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 _ACCOUNT = re.compile(r" (?:number|no|nr)\.?[ :#]{1,3}([0-9](?:[ -]?[0-9]){7,16})(?![0-9])")
 _USER_INFO = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
@@ -57,6 +58,20 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _house_before(text: str, end: int, first: int) -> int | None:
+    """Where the house number starts that one to four capitalised words up to ``end`` follow, going back word by word."""
+    found = None
+    for n_words in range(5):
+        start = text.rfind(" ", first, end) + 1 or first
+        word = text[start:end]
+        if n_words and (m := _HOUSE_NUMBER.search(word)):
+            found = start + m.start()
+        if start == first or not _STREET_NAME.fullmatch(word):
+            break
+        end = start - 1
+    return found
+
+
 def find_spans(text: str) -> list[tuple[int, int, str]]:
     """All spans of a text as (start, end, kind), in code points, by start and then by kind.
 
@@ -94,9 +109,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             if at >= free["phone"] and (m := _PHONE.match(text, at)):
                 take("phone", at, m.end(), 9 <= len(_digits(m[0])) <= 15)
         elif cue == "street":
-            window = text[max(free["address"], at - 80):at + 1]
-            if not text[last + 1:last + 2].isalnum() and (m := _HOUSE.search(window)):
-                take("address", at + 1 - len(m[0]), last + 1, True)
+            if not text[last + 1:last + 2].isalnum() and (start := _house_before(text, at, free["address"])) is not None:
+                take("address", start, last + 1, True)
         elif cue == "scheme":
             if at >= free["login"] and (m := _USER_INFO.match(text, last + 1)):
                 take("login", last + 1, m.end(), True)

@@ -53,6 +53,17 @@ def test_added_kinds_and_redaction():
     assert pii.redact("mail a@b.example or +1 (377) 555-0271.") == "mail [EMAIL] or [PHONE]."
 
 
+def test_addresses_equal_their_pattern_at_any_length():
+    # Made-up addresses; names and what stands before them may be longer than any window.
+    draw = random.Random(6)
+    pattern = re.compile(r"[0-9]{1,5}[A-Za-z]? (?:[A-Z][\w'-]* ){1,4}Street(?![A-Za-z0-9])")
+    words = ["12", "7b", "123456", "A12", "Elm", "O'Hara-Lee", "at", "", "N" * 200, "Elm\n3", "é"]
+    for _ in range(3000):
+        text = " ".join([*draw.choices(words, k=draw.randint(0, 7)), "Street", draw.choice(["", ".", "x"])])
+        found = [text[a:b] for a, b, kind in pii.find_spans(text) if kind == "address"]
+        assert found == [m[0] for m in pattern.finditer(text)], text
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = [(1, None, "x"), (1, None, "x"), (2, "", None), (None, "a@b.example " * 3000, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pii string")
