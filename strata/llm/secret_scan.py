@@ -92,11 +92,24 @@ def _with_features(findings: DataFrame) -> DataFrame:
     return findings.withColumns({f"_{name}": column for name, column in _features().items()})
 
 
+def training_rows(findings: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` different findings, the same ones however the rows are partitioned.
+
+    A threshold on their hashes lets about that many through, so the final sort reads no more, whatever the table's size.
+    """
+    finding = ["candidate", "before", "after"]
+    share = min(1.0, max_rows / max(findings.count(), 1))
+    few = findings.where(F.pmod(F.xxhash64(*finding), F.lit(1 << 40)) < int(share * (1 << 40)))
+    return few.dropDuplicates([*finding, "is_secret"]).orderBy(F.xxhash64(*finding), *finding, "is_secret").limit(max_rows)
+
+
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
-    """Fit the forest on ``candidate, before, after, is_secret``; rows with a null candidate or label are left out."""
+    """Fit the forest on ``candidate, before, after, is_secret``; rows with a null candidate or label are left out.
+
+    A finding that repeats counts once."""
     usable = labelled.where("candidate != '' AND is_secret IS NOT NULL")
     shared_root(labelled.sparkSession)
-    rows = usable.orderBy(F.xxhash64("candidate", "before", "after")).limit(max_rows).checkpoint()
+    rows = training_rows(usable, max_rows).checkpoint()
     examples = _with_features(rows).withColumn("label", F.col("is_secret").cast("double"))
     gather = VectorAssembler(inputCols=[f"_{name}" for name in _features()], outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", probabilityCol="_probability",

@@ -21,6 +21,16 @@ def test_forest_is_right_on_held_out_findings(spark):
     assert sum(r.truth == r.is_secret for r in found) >= 0.95 * len(found)
 
 
+def test_training_rows_are_bounded_and_stable(spark):
+    # Made-up findings, a third of them copies of one.
+    rows = [(f"string{i if i % 3 else 0}", "key =", None, i % 2 == 0 and i % 3 > 0) for i in range(3000)]
+    findings = spark.createDataFrame(rows, "candidate string, before string, after string, is_secret boolean")
+    picked = [secret_scan.training_rows(findings.repartition(n), 500).collect() for n in (2, 7)]
+    assert picked[0] == picked[1] and 250 < len(picked[0]) <= 500 and len(set(picked[0])) == len(picked[0])
+    assert secret_scan.training_rows(findings, 5000).count() == 2001
+    assert secret_scan.training_rows(findings.limit(0), 500).count() == 0
+
+
 def test_candidates_of_odd_texts(spark):
     # Credentials made up for this test.
     rows = [(1, "my token = \"a1b2c3d4e5f6a7b8\", then a1b2c3d4e5f6a7b8\nend"), (2, None), (2, None), (3, ""),
