@@ -21,14 +21,14 @@ def test_permissive_flight_decoding(spark):
         '{"icao24": "abc123", "firstSeen": 1735700645, "firstSeen_time": "2025-01-01 08:34:05", "extra": 1, '
         '"estArrivalAirportHorizDistance": 3000000000, "callsign": "ZZQ77   "}',
         '{"icao24": "abc123", "firstSeen": 17357',
-        '{"icao24": "def456", "lastSeen_Time": "2023-07-19 23:53:10", "lastSeen": 1689790990}',
+        '{"icao24": "def456", "lastSeen_Time": "2023-11-14 22:13:20", "lastSeen": 1700000000}',
     ]
     rows = decode_json(_bodies(spark, texts), "body", FLIGHT_SCHEMA).collect()
     assert rows[0].icao24 == "abc123" and rows[0].firstSeen == 1735700645
     assert rows[0].firstSeen_time == dt.datetime(2025, 1, 1, 8, 34, 5)
     assert rows[0].estArrivalAirportHorizDistance is None and rows[0].callsign == "ZZQ77   "
     assert all(v is None for v in rows[1])
-    assert rows[2].lastseen_time is None and rows[2].lastSeen == 1689790990
+    assert rows[2].lastseen_time is None and rows[2].lastSeen == 1700000000
     valid = [r.v for r in _bodies(spark, texts).select(is_valid_json(F.col("body").cast("string")).alias("v")).collect()]
     assert valid == [True, False, True]
 
