@@ -8,10 +8,12 @@ from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from strata.operators.graph import connected_components, pagerank
 from strata.plans import incremental, trip_models, trip_reports
 from strata.plans import trip_sql as sql
+from strata.schemas import BRONZE_SCHEMA, TRIP_SCHEMA
 
 
 def java_double(x: float) -> str:
@@ -162,6 +164,28 @@ def test_tip_model_beats_mean_baseline(spark, sf001):
     assert row.test_rows > 0 and row.rmse <= 0.9 * row.baseline_rmse
 
 
+def test_fare_scores_never_deal_trips_by_zone(spark, tmp_path, capsys):
+    # Made-up trips, nearly all from one zone.
+    start, trips = dt.datetime(2022, 7, 1), []
+    for n in range(300):
+        row = {f.name: 1.0 if isinstance(f.dataType, DoubleType) else 1 for f in TRIP_SCHEMA.fields}
+        row |= {"tpep_pickup_datetime": start + dt.timedelta(minutes=n), "tpep_dropoff_datetime": start + dt.timedelta(minutes=n + 5 + n % 11),
+                "PULocationID": 1 if n % 50 else None, "trip_distance": 1.0 + n % 9, "fare_amount": 5.0 + n % 9 * 3, "store_and_fwd_flag": None}
+        trips.append((*row.values(), "taxi_trips_2022-07.parquet"))
+    trips = spark.createDataFrame(trips, BRONZE_SCHEMA)
+    for table, rows in (("taxi_trips", trips), ("legacy_trips", trips.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = trip_models.fare_anomaly_scores(spark, str(tmp_path))
+        scores.explain()
+        assert scores.count() == 300
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_forecast_beats_same_hour_last_week(spark, sf001):
     fc = trip_models.zone_demand_forecast(spark, sf001)
     rows = fc.collect()
