@@ -26,6 +26,8 @@ BLOCK_ITEMS = 1000
 RANK = 128
 #: Passages start every so many words and are twice as long; items may be longer.
 STRIDE_WORDS = 40
+#: A worker takes this many words of passages at once into the latent space, each as a vector of ``RANK`` numbers.
+SLICE_PAIRS = 1 << 14
 #: Words in more of all texts than this carry no topic and are left out of the vectors.
 MAX_DOCUMENT_SHARE = 0.1
 #: Items with most of their weight in words of more texts than this are looked up by their words.
@@ -147,6 +149,15 @@ def _project(row: np.ndarray, term: np.ndarray, weights: np.ndarray, basis: np.n
     return np.add.reduceat(basis[term] * weights[term, None], first, axis=0) / np.maximum(length, 1e-9)[:, None]
 
 
+def _slices(row: np.ndarray) -> Iterator[slice]:
+    """Cut sorted passage-term pairs into runs of whole passages with about ``SLICE_PAIRS`` pairs each."""
+    low = 0
+    while low < len(row):
+        high = int(np.searchsorted(row, row[min(low + SLICE_PAIRS, len(row)) - 1], "right"))
+        yield slice(low, high)
+        low = high
+
+
 def _range_of_corpus(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
     """One subspace step over all passages: the passage matrix, transposed and times itself, times ``start``."""
     rank = start.shape[1]
@@ -156,12 +167,13 @@ def _range_of_corpus(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, st
         for batch in batches:
             for texts in ta.blocks(batch.column(0)):
                 row, term, _, _ = _passages(*_hashed(texts), terms)
-                if len(row):
-                    image = _project(row, term, weights, start)
-                    order = np.argsort(term, kind="stable")
-                    first = np.flatnonzero(np.append(True, np.diff(term[order]) != 0))
-                    parts = image[row[order]] * weights[term[order], None]
-                    total[term[order][first]] += np.add.reduceat(parts, first, axis=0)
+                for part in _slices(row):
+                    passage, own = row[part] - row[part.start], term[part]
+                    image = _project(passage, own, weights, start)
+                    order = np.argsort(own, kind="stable")
+                    first = np.flatnonzero(np.append(True, np.diff(own[order]) != 0))
+                    parts = image[passage[order]] * weights[own[order], None]
+                    total[own[order][first]] += np.add.reduceat(parts, first, axis=0)
         used = np.flatnonzero(np.abs(total).sum(axis=1))
         vectors = pa.FixedSizeListArray.from_arrays(pa.array(total[used].ravel()), rank).cast(pa.list_(pa.float32()))
         yield pa.RecordBatch.from_arrays([pa.array(used), vectors], ["term", "vector"])
@@ -250,9 +262,11 @@ def common_subsequence(item: tuple[int, ...], words: list[int]) -> int:
 def _candidates(model: Model, text: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
     """``text, first word, item number, cosine`` of passages that may hold an item."""
     row, term, owner, first = _passages(text, hashes, model.terms)
-    cosines = _unit(_project(row, term, model.weights, model.basis)) @ model.vectors.T
-    for passage, i in zip(*np.nonzero(cosines >= MIN_COSINE)):
-        yield owner[passage], first[passage], i, cosines[passage, i]
+    for part in _slices(row):
+        low = row[part.start]
+        cosines = _unit(_project(row[part], term[part], model.weights, model.basis)) @ model.vectors.T
+        for passage, i in zip(*np.nonzero(cosines >= MIN_COSINE)):
+            yield owner[low + passage], first[low + passage], i, cosines[passage, i]
     common = model.common
     if not len(common.numbers):
         return

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from strata.llm import decontaminate
 
 
@@ -65,3 +67,12 @@ def test_odd_rows(spark):
     assert sorted(len(r.leaks) for r in found.collect()) == [0, 0, 0, 2]
     assert decontaminate.with_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
     assert decontaminate.with_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_long_blocks_are_taken_in_slices_of_whole_passages():
+    row = np.sort(np.random.default_rng(3).integers(0, 900, 5 * decontaminate.SLICE_PAIRS))
+    parts = list(decontaminate._slices(row))
+    assert np.array_equal(np.concatenate([row[part] for part in parts]), row) and len(parts) >= 5
+    assert all(row[a.stop - 1] < row[b.start] for a, b in zip(parts, parts[1:]))
+    assert max(part.stop - part.start for part in parts) < decontaminate.SLICE_PAIRS + np.bincount(row).max()
+    assert not list(decontaminate._slices(row[:0]))
