@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from strata.plans import people
 from strata.plans.people import bad_lines, ingest_csv_folder
+from strata.streaming.sinks import drain
 
 
 def _drop(folder, name, lines):
@@ -33,6 +35,19 @@ def test_ingest_restart_and_replay(spark, tmp_path):
     assert spark.read.parquet(target).count() == 5
 
 
+def test_small_files_are_looked_up_without_a_job(spark, tmp_path, monkeypatch):
+    landing, runs = str(tmp_path / "landing"), []
+    os.makedirs(landing)
+    for i in range(40):
+        _drop(landing, f"{i}.csv", ["Name,Age,Country", f"Ann,{i},US"])
+    before = spark.conf.get("spark.sql.sources.ignoreDataLocality")
+    monkeypatch.setattr(people, "drain", lambda query: runs.append(drain(query)))
+    table = ingest_csv_folder(spark, landing, str(tmp_path / "people"), str(tmp_path / "ckpt"))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(runs[0].runId))) == 1
+    assert spark.conf.get("spark.sql.sources.ignoreDataLocality") == before
+    assert sorted(r.Age for r in table.collect()) == list(range(40))
+
+
 def test_bad_lines(spark):
     # Made-up landed lines, including malformed ones.
     lines = spark.createDataFrame([
