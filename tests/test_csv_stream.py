@@ -48,6 +48,17 @@ def test_small_files_are_looked_up_without_a_job(spark, tmp_path, monkeypatch):
     assert sorted(r.Age for r in table.collect()) == list(range(40))
 
 
+def test_long_backlogs_do_not_rewrite_their_file_list(spark, tmp_path):
+    landing, target, checkpoint = (str(tmp_path / name) for name in ("landing", "people", "ckpt"))
+    os.makedirs(landing)
+    for i in range(11):
+        _drop(landing, f"{i}.csv", ["Name,Age,Country", f"Ann,{i},US"])
+    ingest_csv_folder(spark, landing, target, checkpoint, 1)
+    assert {str(i) for i in range(11)} <= set(os.listdir(f"{checkpoint}/sources/0"))
+    _drop(landing, "new.csv", ["Name,Age,Country", "Ann,11,US"])
+    assert sorted(r.Age for r in ingest_csv_folder(spark, landing, target, checkpoint, 1).collect()) == list(range(12))
+
+
 def test_bad_lines(spark):
     # Made-up landed lines, including malformed ones.
     lines = spark.createDataFrame([
