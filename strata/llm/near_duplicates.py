@@ -250,16 +250,27 @@ def _roots(links: DataFrame) -> DataFrame:
     return connected_components(links, "a", "b").toDF("set_id", "root")
 
 
+def _distinct_sets(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """``set_id, id, key, sketch`` of every distinct shingle set; one text stands for it, that of the row with the smallest key.
+
+    Texts without shingles are one set here, left out once the rows are grouped: Spark would sketch every text
+    a second time, in a second Python worker, to filter the rows before.
+    """
+    described = docs.select(F.col(id_col).alias("id"), _key(text_col, id_col), _sketch(text_col).alias("s"))
+    return described.groupBy("s.set_id").agg(
+        F.min("id").alias("id"), F.min("key").alias("key"), F.first("s.sketch").alias("sketch")).where("size(sketch) > 0")
+
+
+def _key(text_col: str, id_col: str) -> Column:
+    return F.xxhash64(id_col, text_col).alias("key")
+
+
 def find_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``set_id, group, component_id`` of every distinct shingle set; see ``with_groups``."""
     ta.use_small_batches(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "near_duplicates")
-    # One text stands for each set: that of the row with the smallest key.
-    key = F.xxhash64(id_col, text_col).alias("key")
-    described = docs.select(F.col(id_col).alias("id"), key, _sketch(text_col).alias("s")).where("s.n_shingles > 0")
-    sets = _save(described.groupBy("s.set_id").agg(
-        F.min("id").alias("id"), F.min("key").alias("key"), F.first("s.sketch").alias("sketch")), f"{folder}/sets")
-    texts = docs.select(key, F.col(text_col).alias("text"))
+    sets = _save(_distinct_sets(docs, text_col, id_col), f"{folder}/sets")
+    texts = docs.select(_key(text_col, id_col), F.col(text_col).alias("text"))
     lists = _save(_inverted_lists(sets), f"{folder}/lists")
 
     leaders = lists.groupBy("value").agg(F.max(F.struct("score", "set_id")).alias("leader"))

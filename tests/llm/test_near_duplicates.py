@@ -73,6 +73,15 @@ def test_repeated_rows_and_ids(spark):
     assert near_duplicates.with_groups(docs.limit(0)).count() == 0
 
 
+def test_each_text_is_sketched_once(spark, capsys):
+    """A second sketch would cost the time again, and another Python worker for every task."""
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f"), (3, None), (4, " ")], "doc_id long, text string")
+    sets = near_duplicates._distinct_sets(docs, "text", "doc_id")
+    sets.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [(r.id, len(r.sketch)) for r in sets.collect()] == [(1, 2)]
+
+
 def test_copies_of_one_text_with_many_edits(spark):
     """Copies that are too far from the original may still be near one another."""
     draw = random.Random(5)
