@@ -9,6 +9,7 @@ rewrites only the months in which the changed files have trips. Its publish reco
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from strata.functions.fingerprint import with_row_hash
 from strata.operators.dedup import first_per_key
-from strata.operators.slices import merge_slices, read_slices, read_version
+from strata.operators.slices import read_slices, read_version, replace_slices
 from strata.plans.incremental import HASH_KEY, fingerprinted_trips
 from strata.plans.monthly_fact import MONTH, pickup_month
 from strata.plans.trips import DEFAULT_KEYWORDS
@@ -30,13 +31,21 @@ LOG = logging.getLogger(__name__)
 # What identifies a file: its path if it came from a folder, else its name.
 SOURCE = "source"
 SHOWN = "shown"
+# Months with more rows than this are written by several tasks.
+PART_ROWS = 1_000_000
 STORED_SCHEMA = T.StructType([*HASHED_SCHEMA.fields, T.StructField(SOURCE, T.StringType()), T.StructField(SHOWN, T.BooleanType())])
 
 
-def _marked(copies: DataFrame) -> DataFrame:
-    """Mark one copy of each trip. A trip has one copy for each file, so no group here is larger than the number of files."""
-    order = Window.partitionBy(HASH_KEY).orderBy(SOURCE_COLUMN, SOURCE)
-    return copies.withColumn(SHOWN, F.row_number().over(order) == 1)
+def _marked(copies: DataFrame, parts: int) -> DataFrame:
+    """Mark one copy of each trip. A trip has one copy for each file, so no group here is larger than the number of files.
+
+    Rows are dealt to tasks by month and one of ``parts`` parts of it. Copies of a trip share both, so the rows
+    can be marked and then written as they are dealt.
+    """
+    part = F.pmod(F.xxhash64(HASH_KEY), F.lit(parts)).alias("_part")
+    order = Window.partitionBy(MONTH, "_part", HASH_KEY).orderBy(SOURCE_COLUMN, SOURCE)
+    dealt = copies.select("*", part).repartition(MONTH, "_part")
+    return dealt.withColumn(SHOWN, F.row_number().over(order) == 1).drop("_part")
 
 
 def exchange_files(spark: SparkSession, target: str, sources: Iterable[str], rows: DataFrame | None = None) -> None:
@@ -54,15 +63,16 @@ def exchange_files(spark: SparkSession, target: str, sources: Iterable[str], row
     if rows is None:
         rows = spark.createDataFrame([], T.StructType([f for f in STORED_SCHEMA.fields if f.name != SHOWN]))
     incoming = first_per_key(rows.select(columns), [HASH_KEY, SOURCE], [SOURCE_COLUMN]).select(*columns, pickup_month())
-    months: list[str] = []
+    sizes = Counter(dict(map(tuple, rows.groupBy(pickup_month()).count().collect())))
+    months = set(sizes)
     if held:
         stored = read_slices(spark, target, STORED_SCHEMA, MONTH).filter(F.col(SOURCE).isin(held))
-        months = [row[0] for row in stored.select(MONTH).distinct().collect()]
-
-    def merge(current: DataFrame, new: DataFrame) -> DataFrame:
-        return _marked(current.filter(~F.col(SOURCE).isin(held)).drop(SHOWN).unionByName(new))
-
-    merge_slices(spark, target, incoming, STORED_SCHEMA, MONTH, merge, ledger, months)
+        months |= {row[0] for row in stored.select(MONTH).distinct().collect()}
+    current = read_slices(spark, target, STORED_SCHEMA, MONTH, only=months).filter(~F.col(SOURCE).isin(held))
+    sizes.update(dict(map(tuple, current.groupBy(MONTH).count().collect())))
+    copies = current.select(incoming.columns).unionByName(incoming)
+    parts = 1 + max(sizes.values(), default=0) // PART_ROWS
+    replace_slices(spark, target, _marked(copies, parts), MONTH, months, ledger, dealt=True)
 
 
 def read_trips(spark: SparkSession, target: str) -> DataFrame:

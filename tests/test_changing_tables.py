@@ -13,6 +13,7 @@ from strata.operators.slices import read_version
 from strata.plans import device_sql, devices, flight_history, flight_sql, flights, gold, incremental, loaded_trips, message_archive
 from strata.plans import monthly_fact, trip_sql, trips
 from strata.schemas import BRONZE_SCHEMA, FLIGHT_COLUMNS, HASHED_SCHEMA, MESSAGE_ENVELOPE, TRIP_SCHEMA
+from strata.session import settings
 from strata.sources.files import read_table
 from strata.sources.messages import stream_parquet
 from strata.sources.raw_files import schema_drift
@@ -83,6 +84,19 @@ def test_withdrawn_files_leave_trips_that_others_hold(spark, tmp_path):
     assert loaded() == [(1.0, "b"), (2.0, "a"), (3.0, "c")]
 
 
+def test_large_months_are_written_once_and_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loaded_trips, "PART_ROWS", 4)
+    day, target = dt.datetime(2022, 7, 1), f"{tmp_path}/trips"
+    rows = _trips(spark, [(day, float(miles), file) for miles in range(20) for file in "baa"])
+    rows = incremental.with_row_hash(rows, columns=incremental.TRIP_COLUMNS, out="hash_key").withColumn("source", F.col("file_name"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):  # else so few rows share a task
+        for file in "ba":
+            loaded_trips.exchange_files(spark, target, [file], rows.filter(F.col("file_name") == file))
+    got = loaded_trips.read_trips(spark, target)
+    assert sorted((r.trip_distance, r.file_name) for r in got.collect()) == [(float(miles), "a") for miles in range(20)]
+    assert len(got.inputFiles()) > 1 and sorted(path.name for path in (tmp_path / "trips").iterdir()) == ["data", "published"]
+
+
 def test_folder_loads_take_each_file_once(spark, tmp_path):
     raw, target = f"{tmp_path}/raw files", f"{tmp_path}/trips"
     land = lambda name, *miles: _trips(spark, [(dt.datetime(2022, 7, 1), m, "x") for m in miles]).drop("file_name").write.parquet(f"{raw}/{name}")
