@@ -70,7 +70,7 @@ class Model:
     items: list[Item]
     terms: np.ndarray  # sorted hashes of the vocabulary
     weights: np.ndarray  # inverse document frequency of each term
-    basis: np.ndarray  # terms x rank, orthonormal columns
+    weighted: np.ndarray  # terms x rank: orthonormal columns, each row times its term's weight
     vectors: np.ndarray  # items x rank
     common: CommonItems
 
@@ -140,13 +140,31 @@ def _passages(text: np.ndarray, hashes: np.ndarray, terms: np.ndarray) -> tuple[
     return np.cumsum(new) - 1, term, passage[new] // n_strides, passage[new] % n_strides * STRIDE_WORDS
 
 
-def _project(row: np.ndarray, term: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of unit length times the basis."""
+def _sum_vectors(vectors: np.ndarray, index: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of ``vectors[index]`` over the runs that begin at ``first``.
+
+    The second vectors of all runs are added at once, then the third ones, and so on. With vectors of
+    ``RANK`` numbers and short runs that is several times as fast as ``np.add.reduceat``.
+    """
+    sizes = np.diff(np.append(first, len(index)))
+    order = np.argsort(-sizes, kind="stable")
+    begin = first[order]
+    total = vectors[index[begin]]
+    longer = np.searchsorted(-sizes[order], -np.arange(1, sizes.max(initial=0)))
+    for at, runs in enumerate(longer, 1):
+        total[:runs] += vectors[index[begin[:runs] + at]]
+    out = np.empty_like(total)
+    out[order] = total
+    return out
+
+
+def _project(row: np.ndarray, term: np.ndarray, weights: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    """TF-IDF rows of unit length times a basis, whose rows come ``weighted``."""
     if not len(row):
-        return np.zeros((0, basis.shape[1]), np.float32)
+        return np.zeros((0, weighted.shape[1]), np.float32)
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     length = np.sqrt(np.add.reduceat(weights[term] ** 2, first))
-    return np.add.reduceat(basis[term] * weights[term, None], first, axis=0) / np.maximum(length, 1e-9)[:, None]
+    return _sum_vectors(weighted, term, first) / np.maximum(length, 1e-9).astype(weighted.dtype)[:, None]
 
 
 def _slices(row: np.ndarray) -> Iterator[slice]:
@@ -161,6 +179,7 @@ def _slices(row: np.ndarray) -> Iterator[slice]:
 def _range_of_corpus(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
     """One subspace step over all passages: the passage matrix, transposed and times itself, times ``start``."""
     rank = start.shape[1]
+    weighted = start * weights[:, None]
 
     def accumulate(batches):
         total = np.zeros(start.shape, np.float32)
@@ -169,11 +188,11 @@ def _range_of_corpus(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, st
                 row, term, _, _ = _passages(*_hashed(texts), terms)
                 for part in _slices(row):
                     passage, own = row[part] - row[part.start], term[part]
-                    image = _project(passage, own, weights, start)
+                    image = _project(passage, own, weights, weighted)
                     order = np.argsort(own, kind="stable")
                     first = np.flatnonzero(np.append(True, np.diff(own[order]) != 0))
-                    parts = image[passage[order]] * weights[own[order], None]
-                    total[own[order][first]] += np.add.reduceat(parts, first, axis=0)
+                    used = own[order][first]
+                    total[used] += _sum_vectors(image, passage[order], first) * weights[used, None]
         used = np.flatnonzero(np.abs(total).sum(axis=1))
         vectors = pa.FixedSizeListArray.from_arrays(pa.array(total[used].ravel()), rank).cast(pa.list_(pa.float32()))
         yield pa.RecordBatch.from_arrays([pa.array(used), vectors], ["term", "vector"])
@@ -227,7 +246,7 @@ def fit(docs: DataFrame, items: list[Item]) -> Model:
 
     def item_vectors(basis: np.ndarray) -> np.ndarray:
         out = np.zeros((len(items), basis.shape[1]))
-        out[np.unique(row)] = _project(row, term, weights, basis)
+        out[np.unique(row)] = _project(row, term, weights, basis * weights[:, None])
         return out
 
     # The items' own vectors join the corpus, so the space can tell them apart even if no text quotes them.
@@ -238,7 +257,8 @@ def fit(docs: DataFrame, items: list[Item]) -> Model:
     of_items = np.zeros(start.shape)
     np.add.at(of_items, term, item_vectors(start)[row] * weights[term, None])
     basis, _ = np.linalg.qr(image + of_items / max(np.linalg.norm(of_items), 1e-9))
-    return Model(items, terms, weights.astype(np.float32), basis.astype(np.float32),
+    short = weights.astype(np.float32)
+    return Model(items, terms, short, basis.astype(np.float32) * short[:, None],
                  _unit(item_vectors(basis)).astype(np.float32), common)
 
 
@@ -264,7 +284,7 @@ def _candidates(model: Model, text: np.ndarray, hashes: np.ndarray) -> Iterator[
     row, term, owner, first = _passages(text, hashes, model.terms)
     for part in _slices(row):
         low = row[part.start]
-        cosines = _unit(_project(row[part], term[part], model.weights, model.basis)) @ model.vectors.T
+        cosines = _unit(_project(row[part], term[part], model.weights, model.weighted)) @ model.vectors.T
         for passage, i in zip(*np.nonzero(cosines >= MIN_COSINE)):
             yield owner[low + passage], first[low + passage], i, cosines[passage, i]
     common = model.common
@@ -292,7 +312,7 @@ def _search(model: Model, texts: ta.Texts) -> Iterator[tuple[int, int, float, fl
         low = max(edges[owner], at - len(item.words))
         words = hashes[low:min(edges[owner + 1], at + 2 * STRIDE_WORDS + len(item.words))].tolist()
         present = set(words)
-        if sum(word in present for word in item.words) < MIN_COMMON_WITH_ANSWER * len(item.words):
+        if sum(map(present.__contains__, item.words)) < MIN_COMMON_WITH_ANSWER * len(item.words):
             continue  # no order of these words can be long enough
         common = common_subsequence(item.words, words) / len(item.words)
         answer = item.words[item.answer:] or item.words

@@ -76,3 +76,11 @@ def test_long_blocks_are_taken_in_slices_of_whole_passages():
     assert all(row[a.stop - 1] < row[b.start] for a, b in zip(parts, parts[1:]))
     assert max(part.stop - part.start for part in parts) < decontaminate.SLICE_PAIRS + np.bincount(row).max()
     assert not list(decontaminate._slices(row[:0]))
+
+
+def test_vectors_are_summed_by_run():
+    draw = np.random.default_rng(4)
+    vectors, index = draw.integers(-9, 9, (50, 6)), draw.integers(0, 50, 400)
+    first = np.unique(np.append(0, draw.integers(0, 400, 60)))
+    assert np.array_equal(decontaminate._sum_vectors(vectors, index, first), np.add.reduceat(vectors[index], first, axis=0))
+    assert decontaminate._sum_vectors(vectors, index[:0], first[:0]).shape == (0, 6)
